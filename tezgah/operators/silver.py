@@ -82,10 +82,13 @@ def first_batch_rows(rows: DataFrame, keys: Sequence[str], batch_col: str = "lan
     return kept.unionByName(rows.where(~has_key))
 
 
-def merge_pos(bronze: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Silver POS from all bronze lines: cleaned, first landed batch per transaction_id."""
+def merge_pos(bronze: DataFrame, clock: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Silver POS from all bronze lines: cleaned, first landed batch per transaction_id.
+
+    `keep` carries bronze columns such as landed_at after the silver columns.
+    """
     cleaned = clean_pos(bronze, clock, keep=("landed_at",))
-    return first_batch_rows(cleaned, ["transaction_id"]).select(*SILVER_POS_COLUMNS)
+    return first_batch_rows(cleaned, ["transaction_id"]).select(*SILVER_POS_COLUMNS, *keep)
 
 
 def merge_erp(bronze: DataFrame, clock: Column | None = None) -> DataFrame:

@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tezgah.operators import bronze, marts, silver
+from pyspark.sql import functions as F
+
+from tezgah.operators import bronze, maintenance, marts, quality, reports, sales, sensors, silver, supply
+from tezgah.plans import publish
+from tezgah.plans.storage import new_location
 from tezgah.plans.feeds import Feeds
 from tezgah.sources.landing import landing_manifest as _manifest
 
@@ -94,3 +98,266 @@ def gross_margin_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold daily sensor means per store."""
     return Feeds(spark, tables_dir).sensor_daily
+
+
+# Reports ---------------------------------------------------------------------
+
+def executive_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company headline figures from silver POS."""
+    return reports.executive_kpis(Feeds(spark, tables_dir).silver_pos)
+
+
+def regional_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per region and share of company revenue."""
+    return reports.regional_share(Feeds(spark, tables_dir).daily_sales)
+
+
+def revenue_vs_footfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store revenue beside mean daily footfall."""
+    f = Feeds(spark, tables_dir)
+    return reports.revenue_vs_footfall(f.daily_sales, f.sensor_daily)
+
+
+def store_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store mean daily footfall, power and humidity."""
+    return reports.store_operations(Feeds(spark, tables_dir).sensor_daily)
+
+
+def uniqueness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated transaction ids in silver and repeated revenue figures in gold."""
+    f = Feeds(spark, tables_dir)
+    return reports.uniqueness_audit(f.silver_pos, f.daily_sales)
+
+
+def temperature_sales_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store correlation of daily revenue and mean temperature."""
+    f = Feeds(spark, tables_dir)
+    return reports.temperature_sales_correlation(f.daily_sales, f.silver_sensor)
+
+
+def revenue_per_visitor_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue per counted visitor per store."""
+    f = Feeds(spark, tables_dir)
+    return reports.revenue_per_visitor_daily(f.daily_sales, f.silver_sensor)
+
+
+# Sales analytics -------------------------------------------------------------
+
+def store_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by store and hour of day."""
+    return sales.store_hourly_sales(Feeds(spark, tables_dir).silver_pos)
+
+
+def top_products_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten best-selling products of each store."""
+    return sales.top_products_by_store(Feeds(spark, tables_dir).silver_pos)
+
+
+def category_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly category revenue and change from the previous month."""
+    return sales.category_monthly_trend(Feeds(spark, tables_dir).silver_pos)
+
+
+def store_running_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily store revenue with its running total."""
+    return sales.store_running_revenue(Feeds(spark, tables_dir).silver_pos)
+
+
+def rolling_7day_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day rolling store revenue."""
+    return sales.rolling_7day_store_sales(Feeds(spark, tables_dir).silver_pos)
+
+
+def payment_mix_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment methods per store."""
+    return sales.payment_mix_by_store(Feeds(spark, tables_dir).silver_pos)
+
+
+def discount_impact_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue given away by discounts per category."""
+    return sales.discount_impact_by_category(Feeds(spark, tables_dir).silver_pos)
+
+
+def cashier_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cashier and day activity."""
+    return sales.cashier_daily_activity(Feeds(spark, tables_dir).silver_pos)
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str, as_of: str = "2024-06-30") -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
+    return sales.customer_rfm(Feeds(spark, tables_dir).silver_pos, as_of)
+
+
+def customer_monthly_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly retention by first-purchase cohort."""
+    return sales.customer_monthly_cohorts(Feeds(spark, tables_dir).silver_pos)
+
+
+def price_changes_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selling prices charged per product."""
+    return sales.price_changes_by_sku(Feeds(spark, tables_dir).silver_pos)
+
+
+def pos_total_amount_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver lines whose printed total disagrees with the line total."""
+    return sales.pos_total_amount_mismatch(Feeds(spark, tables_dir).silver_pos)
+
+
+# Sensor analytics ------------------------------------------------------------
+
+def sensor_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly statistics of each sensor per store."""
+    return sensors.sensor_hourly_stats(Feeds(spark, tables_dir).silver_sensor)
+
+
+def sensor_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings outside the plausible range of their sensor."""
+    return sensors.sensor_out_of_range(Feeds(spark, tables_dir).silver_sensor)
+
+
+def device_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last report and silence of each device."""
+    return sensors.device_last_seen(Feeds(spark, tables_dir).bronze_iot)
+
+
+def device_battery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest and lowest battery of each device."""
+    return sensors.device_battery_status(Feeds(spark, tables_dir).bronze_iot)
+
+
+def firmware_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices per store and current firmware."""
+    return sensors.firmware_inventory(Feeds(spark, tables_dir).bronze_iot)
+
+
+def alert_counts_by_store_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily distinct alerts per store, type and severity."""
+    return sensors.alert_counts_by_store_day(
+        silver.flatten_alerts(Feeds(spark, tables_dir).bronze_iot))
+
+
+def sensor_zscore_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than three standard deviations from their daily mean."""
+    return sensors.sensor_zscore_anomalies(Feeds(spark, tables_dir).silver_sensor)
+
+
+# Supplier analytics ----------------------------------------------------------
+
+def upsert_erp_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current supplier orders: newest extract version per order."""
+    return maintenance.upsert_erp_status(Feeds(spark, tables_dir).bronze_erp)
+
+
+def erp_change_set(spark: SparkSession, tables_dir: str, cut: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Orders inserted, updated or deleted between the state at `cut` and now."""
+    b = Feeds(spark, tables_dir).bronze_erp
+    old = maintenance.upsert_erp_status(b.where(F.col("landed_at") <= F.lit(cut).cast("timestamp_ntz")))
+    return maintenance.erp_change_set(old, maintenance.upsert_erp_status(b))
+
+
+def erp_order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status history of each supplier order."""
+    return supply.erp_order_status_history(Feeds(spark, tables_dir).bronze_erp)
+
+
+def supplier_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time delivery per supplier."""
+    return supply.supplier_delivery_performance(upsert_erp_status(spark, tables_dir))
+
+
+def supplier_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received share of ordered units per supplier and category."""
+    return supply.supplier_fill_rate(upsert_erp_status(spark, tables_dir))
+
+
+def open_orders_backlog(spark: SparkSession, tables_dir: str, today: str = "2024-06-30") -> DataFrame:
+    """Open supplier orders per warehouse and store."""
+    return supply.open_orders_backlog(upsert_erp_status(spark, tables_dir), today)
+
+
+def supplier_cost_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit cost movement per supplier and product."""
+    return supply.supplier_cost_drift(upsert_erp_status(spark, tables_dir))
+
+
+def erp_data_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze supplier-order rows failing each rule."""
+    return supply.erp_data_quality_checks(Feeds(spark, tables_dir).bronze_erp)
+
+
+def inventory_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units received minus units sold per store and product."""
+    f = Feeds(spark, tables_dir)
+    return supply.inventory_position(maintenance.upsert_erp_status(f.bronze_erp),
+                                     maintenance.dedupe_pos_by_key(f.bronze_pos))
+
+
+# Data quality ----------------------------------------------------------------
+
+def dedupe_pos_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One cleaned line per transaction id, the first landed."""
+    return maintenance.dedupe_pos_by_key(Feeds(spark, tables_dir).bronze_pos)
+
+
+def pos_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per POS file: received, rejected, loaded and inserted lines."""
+    f = Feeds(spark, tables_dir)
+    return quality.pos_file_reconciliation(f.pos_lines, f.silver_pos)
+
+
+def pos_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids on more than one bronze line."""
+    return quality.pos_duplicate_report(Feeds(spark, tables_dir).bronze_pos)
+
+
+def late_arriving_pos_files(spark: SparkSession, tables_dir: str, max_lag_days: int = 1) -> DataFrame:
+    """POS files that landed well after their sales."""
+    return quality.late_arriving_pos_files(Feeds(spark, tables_dir).bronze_pos, max_lag_days)
+
+
+def store_attribute_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store id spellings across feeds with canonical keys."""
+    f = Feeds(spark, tables_dir)
+    return quality.store_attribute_conformance(f.bronze_pos, f.bronze_erp, f.bronze_iot)
+
+
+def category_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category spellings per case-insensitive key."""
+    f = Feeds(spark, tables_dir)
+    return quality.category_conformance(f.bronze_pos, f.bronze_erp)
+
+
+def iot_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor events delivered more than once."""
+    return quality.iot_duplicate_events(Feeds(spark, tables_dir).bronze_iot)
+
+
+def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing statistics per feed."""
+    return quality.feed_freshness(landing_manifest(spark, tables_dir))
+
+
+def resent_file_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """POS files landed again under another name."""
+    return quality.resent_file_detection(Feeds(spark, tables_dir).pos_lines)
+
+
+# Incremental mart maintenance ------------------------------------------------
+
+def refresh_daily_sales(spark: SparkSession, tables_dir: str, cut: str = "2024-04-01 00:00:00") -> DataFrame:
+    """Refresh the daily sales mart for lines landed after `cut`, rewriting only touched dates.
+
+    The mart as it stood at `cut` is published first (from the lines landed
+    by then); the refresh then recomputes, from all of silver, only the
+    report dates that newly merged lines touch and replaces just those
+    date partitions. The refreshed table is returned.
+    """
+    f = Feeds(spark, tables_dir)
+    cut_ts = F.lit(cut).cast("timestamp_ntz")
+    silver_all = silver.merge_pos(f.bronze_pos, keep=("landed_at",))
+    before = silver_all.where(F.col("landed_at") <= cut_ts)
+    new_rows = silver_all.where(F.col("landed_at") > cut_ts)
+    path = new_location(spark, "daily_sales_fact")
+    publish.write_daily_sales(marts.daily_sales_fact(before), path)
+    publish.write_daily_sales(maintenance.touched_daily_sales(silver_all, new_rows), path, refresh=True)
+    return publish.read_daily_sales(spark, path)
