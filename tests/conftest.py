@@ -31,6 +31,7 @@ def spark():
     s = (SparkSession.builder.master("local[8]")
          .appName("tezgah-tests")
          .config("spark.ui.enabled", "false")
+         .config("spark.driver.memory", "8g")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.session.timeZone", "UTC")

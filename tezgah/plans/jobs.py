@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tezgah.operators import bronze, maintenance, marts, quality, reports, sales, sensors, silver, supply
+from tezgah.operators import approx, bronze, maintenance, marts, quality, reports, sales, sensors, silver, supply
 from tezgah.plans import publish
 from tezgah.plans.storage import new_location
 from tezgah.plans.feeds import Feeds
@@ -361,3 +361,31 @@ def refresh_daily_sales(spark: SparkSession, tables_dir: str, cut: str = "2024-0
     publish.write_daily_sales(marts.daily_sales_fact(before), path)
     publish.write_daily_sales(maintenance.touched_daily_sales(silver_all, new_rows), path, refresh=True)
     return publish.read_daily_sales(spark, path)
+
+
+# Approximate aggregates and samples -------------------------------------------
+
+def approx_distinct_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per store key and day, from mergeable sketches."""
+    return approx.approx_distinct_customers_daily(Feeds(spark, tables_dir).silver_pos)
+
+
+def approx_basket_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line amounts per store key."""
+    return approx.approx_basket_quantiles(Feeds(spark, tables_dir).silver_pos)
+
+
+def approx_sensor_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile of each sensor per store."""
+    return approx.approx_sensor_percentiles(Feeds(spark, tables_dir).silver_sensor)
+
+
+def heavy_hitter_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products on at least one percent of all lines."""
+    return approx.heavy_hitter_skus(Feeds(spark, tables_dir).silver_pos)
+
+
+def sampled_pos_audit(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
+                      seed: int = 20240101) -> DataFrame:
+    """Reproducible one-percent sample of silver POS lines."""
+    return approx.sampled_pos_audit(Feeds(spark, tables_dir).silver_pos, fraction, seed)

@@ -35,6 +35,10 @@ ERP_EXTRACT_SCHEMA = T.StructType([
 assert tuple(f.name for f in ERP_EXTRACT_SCHEMA.fields) == ERP_FIELDS
 
 
+# The CSV reader's null marker: a text no field holds, so empty fields stay empty text.
+_NEVER_NULL = "\u0000"
+
+
 def _reader(spark: SparkSession, streaming: bool):
     return spark.readStream if streaming else spark.read
 
@@ -73,20 +77,25 @@ def read_pos_csv(spark: SparkSession, root: str, manifest: DataFrame | None = No
     """POS lines of the CSV files under `root`/pos whose names start with 'pos'.
 
     All 19 fields are read as text (one header line per file, optional
-    double quotes, quotes escaped by doubling). A line whose width is not
-    19 fields has its last field set to NULL, so the bronze load rejects it
-    as a short line.
+    double quotes, quotes escaped by doubling). An empty field, quoted or
+    not, is the empty text, which the bronze load then treats as a null
+    token. A line whose width is not 19 fields has its last field set to
+    NULL, so the bronze load rejects it as a short line.
     """
     folder, stem = FEED_PREFIXES["pos"].split("/", 1)
     r = (_reader(spark, streaming).schema(POS_TEXT_SCHEMA)
          .option("header", True).option("quote", '"').option("escape", '"')
+         .option("nullValue", _NEVER_NULL)
          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_malformed")
          .option("pathGlobFilter", f"{stem}*"))
     if streaming and max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = r.csv(f"{root.rstrip('/')}/{folder}")
-    cut = F.when(F.col("_malformed").isNull(), F.col(POS_FIELDS[-1]))
-    lines = lines.select(*POS_FIELDS[:-1], cut.alias(POS_FIELDS[-1]), "_metadata")
+    whole = F.col("_malformed").isNull()
+    fields = [F.when(whole, F.coalesce(F.col(f), F.lit(""))).otherwise(F.col(f)).alias(f)
+              for f in POS_FIELDS[:-1]]
+    cut = F.when(whole, F.coalesce(F.col(POS_FIELDS[-1]), F.lit("")))
+    lines = lines.select(*fields, cut.alias(POS_FIELDS[-1]), "_metadata")
     return with_landing(lines, root, manifest, "file_name", "pos").select(*POS_FIELDS, "file_name", "landed_at")
 
 

@@ -45,8 +45,18 @@ def with_batch_col(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
 
 
+def ensure_table_dir(spark: SparkSession, path: str) -> None:
+    """Create an empty table folder, so a stream can start before the table's first write."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def read_batch_stream(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """A batch-partitioned table read as a stream of its newly written files."""
+    ensure_table_dir(spark, table)
     return spark.readStream.schema(with_batch_col(schema)).parquet(table).drop(BATCH_COL)
 
 

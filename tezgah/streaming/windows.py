@@ -37,14 +37,19 @@ def window_stream(stream: DataFrame, ts: str, keys: Sequence[Column], aggs: Sequ
 
 
 def latest_windows(spark: SparkSession, out_table: str, keys: Sequence[str],
-                   values: Sequence[str]) -> DataFrame:
-    """Current value of every window: its row from the latest batch that emitted it."""
+                   values: Sequence[str], with_end: bool = True) -> DataFrame:
+    """Current value of every window: its row from the latest batch that emitted it.
+
+    Each window's emitted rows are reduced map-side to the latest one, so
+    the read costs one shuffle of at most one row per window and task.
+    """
     if not table_exists(spark, out_table):
         raise FileNotFoundError(out_table)
     rows = spark.read.parquet(out_table)
     best = rows.groupBy(*keys, "window_start").agg(
         F.max(F.struct(BATCH_COL, "window_end", *values)).alias("__b"))
-    return best.select(*keys, "window_start", "__b.window_end",
+    end = [F.col("__b.window_end").alias("window_end")] if with_end else []
+    return best.select(*keys, "window_start", *end,
                        *[F.col(f"__b.{v}").alias(v) for v in values])
 
 
