@@ -98,15 +98,21 @@ def sample_rows(rows: DataFrame, fraction: float, seed: int, by: Sequence[str])
     return rows.where(_unit_hash(by, seed) < F.lit(fraction))
 
 
-def sampled_pos_audit(silver_pos: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
+# Columns that tell silver POS lines apart (exact repeats aside): the sample decision hashes these.
+AUDIT_IDENTITY: tuple[str, ...] = (
+    "file_name", "transaction_id", "product_sku", "transaction_time", "quantity", "total_amount",
+)
+
+
+def sampled_pos_audit(silver_pos: DataFrame, fraction: float = 0.01, seed: int = 20240101,
+                      identity: Sequence[str] = AUDIT_IDENTITY) -> DataFrame:
     """A reproducible `fraction` sample of silver POS lines with their store key.
 
-    The run clocks (load and processing stamps) take no part in the choice.
+    The decision hashes a few identifying columns rather than the whole
+    row: the run clocks must take no part, and a narrow predicate keeps
+    planning cheap when it is pushed down through the cleaning steps.
     """
-    from tezgah.operators.silver import SILVER_POS_COLUMNS
-
-    by = [c for c in SILVER_POS_COLUMNS if c not in ("load_timestamp", "processed_time")]
-    return sample_rows(silver_pos, fraction, seed, by).withColumn("store_key", store_key(F.col("store_id")))
+    return sample_rows(silver_pos, fraction, seed, identity).withColumn("store_key", store_key(F.col("store_id")))
 
 
 def _sql():

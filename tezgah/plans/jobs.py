@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tezgah.operators import approx, bronze, maintenance, marts, quality, reports, sales, sensors, silver, supply
+from tezgah.operators import approx, bronze, maintenance, models, marts, quality, reports, sales, sensors, silver, supply
 from tezgah.plans import publish
 from tezgah.plans.storage import new_location
 from tezgah.plans.feeds import Feeds
@@ -389,3 +389,76 @@ def sampled_pos_audit(spark: SparkSession, tables_dir: str, fraction: float = 0.
                       seed: int = 20240101) -> DataFrame:
     """Reproducible one-percent sample of silver POS lines."""
     return approx.sampled_pos_audit(Feeds(spark, tables_dir).silver_pos, fraction, seed)
+
+
+# Models and forecasts -----------------------------------------------------------
+
+def late_delivery_model(spark: SparkSession, tables_dir: str, test_from: str = "2024-06-01") -> DataFrame:
+    """Late-arrival chance of delivered orders placed from `test_from`, learned from earlier orders."""
+    return models.late_delivery_scores(upsert_erp_status(spark, tables_dir), test_from)
+
+
+def customer_segments_kmeans(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Behavioural segment of each loyalty customer."""
+    return models.customer_segments(customer_rfm(spark, tables_dir), k)
+
+
+def demand_forecast_store_category(spark: SparkSession, tables_dir: str, horizon_days: int = 14) -> DataFrame:
+    """Daily units forecast per store and category for the next `horizon_days` days."""
+    return models.demand_forecast(Feeds(spark, tables_dir).silver_pos, horizon_days)
+
+
+def footfall_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 7) -> DataFrame:
+    """Hourly footfall forecast per store for the next `horizon_days` days."""
+    return models.footfall_forecast(Feeds(spark, tables_dir).silver_sensor, horizon_days)
+
+
+# Catalog publishing --------------------------------------------------------------
+
+def publish_layers(spark: SparkSession, tables_dir: str, root: str | None = None,
+                   prefix: str = "") -> DataFrame:
+    """Publish bronze, silver and gold as catalog tables, one database per layer; return their row counts.
+
+    Bronze and silver tables are replaced in full; the daily sales mart is
+    created empty with its declared schema and filled by a positional
+    insert sorted by report date; the other marts are created from their
+    queries; the flattened readings are published as the session view
+    `sensor_iot`. `root` is the folder holding the databases (by default a
+    new location under the session's shared folder).
+    """
+    from tezgah.plans import catalog
+
+    root = root or new_location(spark, "warehouse")
+    db = catalog.ensure_databases(spark, root, prefix)
+    f = Feeds(spark, tables_dir)
+    names = {
+        ("bronze", "pos_raw"): f.bronze_pos,
+        ("bronze", "erp_order_raw"): f.bronze_erp,
+        ("bronze", "iot_events_raw"): f.bronze_iot,
+        ("silver", "stg_csv_transaction"): f.silver_pos,
+        ("silver", "stg_erp_parquet"): f.silver_erp,
+        ("silver", "stg_json_sensor"): f.silver_sensor,
+    }
+    for (layer, table), df in names.items():
+        catalog.replace_table(df, f"{db[layer]}.{table}")
+    catalog.publish_view(silver.flatten_readings(spark.table(f"{db['bronze']}.iot_events_raw")), "sensor_iot")
+    staged_pos = spark.table(f"{db['silver']}.stg_csv_transaction")
+    staged_erp = spark.table(f"{db['silver']}.stg_erp_parquet")
+    staged_sensor = spark.table(f"{db['silver']}.stg_json_sensor")
+    daily = marts.daily_sales_fact(staged_pos)
+    daily_name = f"{db['gold']}.daily_sales_fact"
+    catalog.create_empty(spark, daily_name, daily.schema)
+    catalog.insert_select(spark, daily.orderBy(F.col("report_date").asc_nulls_last()), daily_name)
+    catalog.replace_table(marts.order_gross_margin(marts.gross_margin_fact(staged_pos, staged_erp)),
+                          f"{db['gold']}.gross_margin_fact")
+    catalog.replace_table(marts.sensor_pivot(staged_sensor), f"{db['gold']}.sensor_pivot")
+    published = [*names, ("gold", "daily_sales_fact"), ("gold", "gross_margin_fact"), ("gold", "sensor_pivot")]
+    counts = [spark.table(f"{db[layer]}.{table}").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(layer).alias("layer"), F.lit(f"{db[layer]}.{table}").alias("table_name"), "rows")
+        for layer, table in published]
+    counts.append(spark.table("sensor_iot").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("bronze").alias("layer"), F.lit("sensor_iot").alias("table_name"), "rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
