@@ -64,22 +64,31 @@ def clean_pos(bronze: DataFrame, clock: Column | None = None,
     return bronze.select(*cols, *keep)
 
 
+# Buckets that spread rows with a NULL key over the join's partitions.
+NULL_KEY_SPREAD = 1024
+
+
 def first_batch_rows(rows: DataFrame, keys: Sequence[str], batch_col: str = "landed_at") -> DataFrame:
     """Rows that an insert-only merge applied in `batch_col` order would insert.
 
     A row is kept when any key column is NULL, or when its batch is the first
-    batch holding its key.
+    batch holding its key. The first batch per key is a partial aggregate
+    (combined map-side, so a hot key costs one row per task), left-joined
+    back to all rows. Rows with a NULL key find no partner; a hash salt in
+    the join key spreads them over many partitions instead of one.
     """
     keys = list(keys)
     has_key = F.lit(True)
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
-    keyed = rows.where(has_key)
-    first = keyed.groupBy(*keys).agg(F.min(batch_col).alias("__first_batch"))
-    kept = (keyed.join(first, keys, "inner")
-            .where(F.col(batch_col) == F.col("__first_batch"))
-            .select(*rows.columns))
-    return kept.unionByName(rows.where(~has_key))
+    first = rows.where(has_key).groupBy(*keys).agg(F.min(batch_col).alias("__first_batch")).select(
+        F.struct(*[F.col(k) for k in keys], F.lit(0).alias("__spread")).alias("__join_r"), "__first_batch")
+    spread = F.when(has_key, F.lit(0)).otherwise(
+        F.lit(1) + F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(NULL_KEY_SPREAD)).cast("int"))
+    tagged = rows.withColumn("__join", F.struct(*[F.col(k) for k in keys], spread.alias("__spread")))
+    joined = tagged.join(first, F.col("__join") == F.col("__join_r"), "left")
+    keep = F.col("__first_batch").isNull() | (F.col(batch_col) == F.col("__first_batch"))
+    return joined.where(keep).select(*rows.columns)
 
 
 def merge_pos(bronze: DataFrame, clock: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
