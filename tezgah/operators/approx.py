@@ -73,11 +73,13 @@ def heavy_hitter_skus(silver_pos: DataFrame, min_share: float = 0.01) -> DataFra
 
     Counts are exact: a per-product count aggregates map-side to one row per
     product and task, which is cheaper than any sketch whose candidates would
-    need a second pass. The total is a scalar subquery over the same rows.
+    need a second pass.
     """
     rows = silver_pos.where(F.col("product_sku").isNotNull()).select("product_sku")
-    total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("product_sku").agg(F.count(F.lit(1)).alias("lines_est"))
+    # The total sums the per-product counts, so the subquery reuses their shuffle
+    # instead of recomputing silver.
+    total = counts.select(F.sum("lines_est")).scalar()
     return counts.where(F.col("lines_est") >= F.lit(min_share) * total).select(
         "product_sku", "lines_est", (F.col("lines_est") / total).alias("share_est"))
 
