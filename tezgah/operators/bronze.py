@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tezgah.functions.events import field_text, is_json_object, parse_event, wall_clock
+from tezgah.functions.events import JSON_OBJECT_START, field_text, parse_event, wall_clock
 from tezgah.functions.text import (
     null_tokens_to_null,
     parse_date,
@@ -88,16 +88,33 @@ def load_erp_bronze(orders: DataFrame, clock: Column | None = None) -> DataFrame
     )
 
 
-def _parse_events(events: DataFrame) -> DataFrame:
+# Name of the parsed event an in-plan bronze IoT table may carry for later steps.
+PAYLOAD_COL = "__payload"
+
+
+def _parsed_objects(events: DataFrame) -> DataFrame:
+    """Events whose text is a JSON object, with the parsed value in `__v`.
+
+    The object check and every field read share one parse: the parse sits
+    in a generator over a one-element array, which the optimizer does not
+    push a filter through (a plain filter on the parsed value would be
+    pushed below the projection and parse each event twice).
+    """
     events = events.where(F.col("source_file").startswith(FEED_PREFIXES["iot"]))
-    return events.withColumn("__v", parse_event(F.col("event_json")))
+    text = F.col("event_json")
+    one = F.when(text.rlike(JSON_OBJECT_START), F.array(parse_event(text)))
+    return events.select("*", F.explode(one).alias("__v")).where(F.col("__v").isNotNull())
 
 
-def load_iot_bronze(events: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Bronze IoT rows: key event fields read from the JSON object, the event text kept whole."""
-    p = _parse_events(events).where(is_json_object(F.col("event_json"), F.col("__v")))
+def load_iot_bronze(events: DataFrame, clock: Column | None = None, keep_payload: bool = False) -> DataFrame:
+    """Bronze IoT rows: key event fields read from the JSON object, the event text kept whole.
+
+    With `keep_payload` the parsed event is kept as a last VARIANT column
+    (`__payload`), so steps in the same plan that flatten the event do not
+    parse its text again.
+    """
     v = F.col("__v")
-    return p.select(
+    return _parsed_objects(events).select(
         field_text(v, "$.event_id").alias("event_id"),
         field_text(v, "$.event_type").alias("event_type"),
         field_text(v, "$.store_id").alias("store_id"),
@@ -108,14 +125,21 @@ def load_iot_bronze(events: DataFrame, clock: Column | None = None) -> DataFrame
         "source_file",
         audit_clock(clock).alias("loaded_at"),
         F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
+        *([v.alias(PAYLOAD_COL)] if keep_payload else []),
     )
 
 
+def event_payload(bronze: DataFrame) -> Column:
+    """The parsed event of a bronze IoT row: the carried VARIANT when present, else its text parsed."""
+    return F.col(PAYLOAD_COL) if PAYLOAD_COL in bronze.columns else parse_event(F.col("raw_payload"))
+
+
 def iot_rejected_events(events: DataFrame) -> DataFrame:
     """Sensor events set aside by the bronze load: not JSON, or JSON that is not an object."""
-    p = _parse_events(events)
+    p = events.where(F.col("source_file").startswith(FEED_PREFIXES["iot"])).withColumn(
+        "__v", parse_event(F.col("event_json")))
     reason = (F.when(F.col("__v").isNull(), F.lit("not_json"))
-              .when(~F.col("event_json").rlike(r"^[ \t\r\n]*\{"), F.lit("not_object")))
+              .when(~F.col("event_json").rlike(JSON_OBJECT_START), F.lit("not_object")))
     return p.select("event_json", "source_file",
                     F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
                     reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tezgah.operators.marts import daily_sales_fact
+from tezgah.operators.marts import daily_sales_fact, sensor_pivot
 from tezgah.operators.silver import SILVER_POS_COLUMNS, clean_pos
 from tezgah.settings import ERP_FIELDS
 
@@ -134,6 +134,14 @@ def touched_daily_sales(silver_pos: DataFrame, new_rows: DataFrame) -> DataFrame
     return daily_sales_fact(touched)
 
 
+def touched_sensor_days(silver_sensor: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Sensor mart rows of the event dates that `new_rows` touch, recomputed from all of silver."""
+    day = F.to_date("event_ts")
+    dates = new_rows.select(day.alias("__day")).distinct()
+    touched = silver_sensor.join(dates, day.eqNullSafe(dates["__day"]), "left_semi")
+    return sensor_pivot(touched)
+
+
 def _sql():
     from tezgah.operators.layer_sql import CLEAN_POS_SQL
     rest = [c for c in DEDUPED_POS_COLUMNS if c not in ("transaction_id",)]

@@ -13,7 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tezgah.functions.events import field_number, field_text, parse_event
+from tezgah.functions.events import field_number, field_text
+from tezgah.operators.bronze import event_payload
 from tezgah.functions.text import round_half_away
 from tezgah.settings import SENSOR_BOUNDS
 
@@ -64,7 +65,7 @@ def device_last_seen(bronze_iot: DataFrame, silent_after_hours: float = 24.0) ->
 
 
 def _battery(bronze_iot: DataFrame) -> DataFrame:
-    v = parse_event(F.col("raw_payload"))
+    v = event_payload(bronze_iot)
     return bronze_iot.select("device_id", "event_ts", "store_id",
                              round_half_away(field_number(v, "$.metadata.battery_pct")).alias("battery"),
                              field_text(v, "$.metadata.firmware").alias("firmware"))

@@ -54,6 +54,11 @@ class Feeds:
     def bronze_iot(self) -> DataFrame:
         return bronze.load_iot_bronze(self.iot_events, self.clock)
 
+    @cached_property
+    def bronze_iot_parsed(self) -> DataFrame:
+        """Bronze IoT carrying each event's parsed value, for steps that flatten events in the same plan."""
+        return bronze.load_iot_bronze(self.iot_events, self.clock, keep_payload=True)
+
     @cached_property
     def silver_pos(self) -> DataFrame:
         return silver.merge_pos(self.bronze_pos, self.clock)
@@ -64,7 +69,7 @@ class Feeds:
 
     @cached_property
     def silver_sensor(self) -> DataFrame:
-        return silver.merge_sensor(self.bronze_iot, self.clock)
+        return silver.merge_sensor(self.bronze_iot_parsed, self.clock)
 
     @cached_property
     def daily_sales(self) -> DataFrame:

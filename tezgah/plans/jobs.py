@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tezgah.operators import approx, bronze, maintenance, models, marts, quality, reports, sales, sensors, silver, supply
 from tezgah.plans import publish
-from tezgah.plans.storage import new_location
+from tezgah.plans.storage import new_location, write_table
 from tezgah.plans.feeds import Feeds
 from tezgah.sources.landing import landing_manifest as _manifest
 
@@ -74,12 +74,12 @@ def merge_sensor_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_readings_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading of every bronze event, no de-duplication."""
-    return silver.flatten_readings(Feeds(spark, tables_dir).bronze_iot)
+    return silver.flatten_readings(Feeds(spark, tables_dir).bronze_iot_parsed)
 
 
 def iot_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every alert raised in bronze sensor events."""
-    return silver.flatten_alerts(Feeds(spark, tables_dir).bronze_iot)
+    return silver.flatten_alerts(Feeds(spark, tables_dir).bronze_iot_parsed)
 
 
 # Gold ------------------------------------------------------------------------
@@ -222,18 +222,18 @@ def device_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_battery_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest and lowest battery of each device."""
-    return sensors.device_battery_status(Feeds(spark, tables_dir).bronze_iot)
+    return sensors.device_battery_status(Feeds(spark, tables_dir).bronze_iot_parsed)
 
 
 def firmware_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices per store and current firmware."""
-    return sensors.firmware_inventory(Feeds(spark, tables_dir).bronze_iot)
+    return sensors.firmware_inventory(Feeds(spark, tables_dir).bronze_iot_parsed)
 
 
 def alert_counts_by_store_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily distinct alerts per store, type and severity."""
     return sensors.alert_counts_by_store_day(
-        silver.flatten_alerts(Feeds(spark, tables_dir).bronze_iot))
+        silver.flatten_alerts(Feeds(spark, tables_dir).bronze_iot_parsed))
 
 
 def sensor_zscore_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,11 +243,22 @@ def sensor_zscore_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Supplier analytics ----------------------------------------------------------
 
-def upsert_erp_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current supplier orders: newest extract version per order."""
+def current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current supplier orders as a plan: newest extract version per order."""
     return maintenance.upsert_erp_status(Feeds(spark, tables_dir).bronze_erp)
 
 
+def upsert_erp_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current supplier orders, written as one run's table at a new location and read back.
+
+    Updates and inserts land together: readers switch from the previous
+    run's location to this one, so they never see half of a run.
+    """
+    path = new_location(spark, "current_orders")
+    write_table(current_orders(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
 def erp_change_set(spark: SparkSession, tables_dir: str, cut: str = "2024-04-01 00:00:00") -> DataFrame:
     """Orders inserted, updated or deleted between the state at `cut` and now."""
     b = Feeds(spark, tables_dir).bronze_erp
@@ -262,22 +273,22 @@ def erp_order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def supplier_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time delivery per supplier."""
-    return supply.supplier_delivery_performance(upsert_erp_status(spark, tables_dir))
+    return supply.supplier_delivery_performance(current_orders(spark, tables_dir))
 
 
 def supplier_fill_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Received share of ordered units per supplier and category."""
-    return supply.supplier_fill_rate(upsert_erp_status(spark, tables_dir))
+    return supply.supplier_fill_rate(current_orders(spark, tables_dir))
 
 
 def open_orders_backlog(spark: SparkSession, tables_dir: str, today: str = "2024-06-30") -> DataFrame:
     """Open supplier orders per warehouse and store."""
-    return supply.open_orders_backlog(upsert_erp_status(spark, tables_dir), today)
+    return supply.open_orders_backlog(current_orders(spark, tables_dir), today)
 
 
 def supplier_cost_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit cost movement per supplier and product."""
-    return supply.supplier_cost_drift(upsert_erp_status(spark, tables_dir))
+    return supply.supplier_cost_drift(current_orders(spark, tables_dir))
 
 
 def erp_data_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,7 +406,7 @@ def sampled_pos_audit(spark: SparkSession, tables_dir: str, fraction: float = 0.
 
 def late_delivery_model(spark: SparkSession, tables_dir: str, test_from: str = "2024-06-01") -> DataFrame:
     """Late-arrival chance of delivered orders placed from `test_from`, learned from earlier orders."""
-    return models.late_delivery_scores(upsert_erp_status(spark, tables_dir), test_from)
+    return models.late_delivery_scores(current_orders(spark, tables_dir), test_from)
 
 
 def customer_segments_kmeans(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:

@@ -30,14 +30,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_batches(spark: SparkSession, table: str, schema, before: int | None = None) -> DataFrame:
-    """Rows of a batch-partitioned table, optionally only of batches before `before`."""
+def read_batches(spark: SparkSession, table: str, schema, before: int | None = None,
+                 keep_batch: bool = False) -> DataFrame:
+    """Rows of a batch-partitioned table, optionally only of batches before `before`.
+
+    With `keep_batch` the batch column stays, so callers can select the
+    batches written after a known one (partition pruning does the rest).
+    """
     if not table_exists(spark, table):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], with_batch_col(schema) if keep_batch else schema)
     df = spark.read.schema(with_batch_col(schema)).parquet(table)
     if before is not None:
         df = df.where(F.col(BATCH_COL) < F.lit(before))
-    return df.drop(BATCH_COL)
+    return df if keep_batch else df.drop(BATCH_COL)
 
 
 def with_batch_col(schema: T.StructType) -> T.StructType:
