@@ -37,6 +37,8 @@ def test_late_delivery_scores_every_held_out_order_once(spark, folder):
 
 
 def test_late_delivery_handles_null_inputs_and_unseen_values(spark):
+    # Made-up orders for this test: odd status spellings, NULL inputs, and a supplier,
+    # category and warehouse seen only in the held-out month.
     rows = [
         ("PO1", dt.datetime(2024, 1, 5), "Delivered", True, "SUP-1", "Dairy", "WH-1", 3, 10),
         ("PO2", dt.datetime(2024, 1, 6), "delivered ", False, "SUP-2", "dairy", "WH-1", None, 12),

@@ -26,7 +26,7 @@ def one_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     """One row per non-NULL key: the row whose `order` values are smallest (or largest).
 
     Rows that tie on `order` and differ elsewhere are settled by the
-    remaining columns, which the callers' contracts make identical.
+    remaining columns; the callers order by enough fields that such rows are identical.
     """
     has_key = F.lit(True)
     for k in keys:
