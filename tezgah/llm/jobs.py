@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tezgah.llm import exact_dedup, packing, token_counts
+from tezgah.llm import class_lm, exact_dedup, language_id, packing, quality, token_counts
+from tezgah.llm.folds import in_fold
 from tezgah.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -34,3 +35,27 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each token of every document lies in the training sequences, with a checksum per piece."""
     packed = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, by models that a third of the documents is held out from."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = in_fold("doc_id", 3, 1)
+    models = language_id.train(docs.filter(~held_out))
+    return language_id.with_language(docs.select("doc_id", "text"), models).select(
+        "doc_id", held_out.alias("held_out"), "language.lang_pred", "language.score", "language.accepted")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it passes line-first cleaning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality.with_quality(docs, clean_text=False).select("doc_id", "quality.*")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a class-based model that a seventh is held out from."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = in_fold("doc_id", 7, 2)
+    model = class_lm.train(docs.filter(~held_out))
+    return class_lm.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                                        "train_tokens", "base_score", "score")
