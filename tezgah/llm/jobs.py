@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tezgah.llm import class_lm, exact_dedup, language_id, packing, quality, token_counts
+from tezgah.llm import class_lm, exact_dedup, jaccard_join, language_id, packing, quality, token_counts
 from tezgah.llm.folds import in_fold
 from tezgah.sources.tables import read_table
 
@@ -59,3 +59,8 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = class_lm.train(docs.filter(~held_out))
     return class_lm.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                                         "train_tokens", "base_score", "score")
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that are linked by at least 80 percent of their five-word shingles."""
+    return jaccard_join.near_copies(read_table(spark, tables_dir, "documents"))
