@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tezgah.llm import class_lm, exact_dedup, jaccard_join, language_id, packing, quality, token_counts
+from tezgah.llm import class_lm, exact_dedup, jaccard_join, language_id, packing, quality, sanitise, token_counts
 from tezgah.llm.folds import in_fold
 from tezgah.sources.tables import read_table
 
@@ -64,3 +64,8 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that are linked by at least 80 percent of their five-word shingles."""
     return jaccard_join.near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, with the words that would give it away."""
+    return sanitise.find_personal_data(read_table(spark, tables_dir, "documents"))
