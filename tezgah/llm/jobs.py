@@ -8,11 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tezgah.llm import class_lm, exact_dedup, jaccard_join, language_id, packing, quality, sanitise, token_counts
+from tezgah.llm import class_lm, exact_dedup, jaccard_join, language_id, packing, quality, sampled_pieces, sanitise, token_counts
 from tezgah.llm.folds import in_fold
 from tezgah.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str) -> str:
@@ -69,3 +70,12 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document, with the words that would give it away."""
     return sanitise.find_personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document, as piece counts and checksums."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    sampled = sampled_pieces.with_samples(docs, tokenizer_file(PIECE_MODEL))
+    return sampled.select("doc_id", F.posexplode("samples").alias("sample", "s")).select(
+        "doc_id", "sample", (F.octet_length("s.ids") / 4).cast("long").alias("n_pieces"), F.crc32("s.ids").alias("ids_crc32"),
+        "s.log_prob", "s.inclusion")
