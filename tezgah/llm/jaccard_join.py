@@ -12,8 +12,9 @@ both sets bound the overlap from above by a bit count; and last, the sorted
 shingle arrays are intersected.
 
 To keep groups of thousands of near copies linear, a tile first compares its
-members with one of them. Only sets that are then still in different
-components are compared with each other. No link between components is lost.
+members with one of them, drawn anew for each tile, so that members of a group
+meet many others. Only sets that are then still in different components are
+compared with each other. No link between components is lost.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ from tezgah.llm.storage import stored
 
 WORDS = 5
 PERCENT = 80
-# Shingles are counted in 2 ** 18 classes of their hash, which tell frequent ones from rare ones.
-SKETCH_BITS = 18
+# Shingles are counted in 2 ** 20 classes of their hash, which tell frequent ones from rare ones.
+SKETCH_BITS = 20
+# Positions of the bitmap that tells which documents a join may need; 4 MB of it reach each task at most.
+FILTER_SIZE = 1 << 22
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 
@@ -110,6 +113,18 @@ def _enough(common: Column, n: Column, m: Column, percent: int) -> Column:
     return common * (100 + percent) >= (n + m) * percent
 
 
+def _possible(ids: DataFrame):
+    """A test for ids that may be among `ids`, from a bitmap of fixed size; it never misses one."""
+    wanted = np.zeros(FILTER_SIZE, bool)
+    wanted[ids.select(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SIZE)).alias("at")).distinct().toArrow()["at"].to_numpy()] = True
+
+    @F.arrow_udf("boolean")
+    def possible(at: pa.Array) -> pa.Array:
+        return pa.array(wanted[at.to_numpy()])
+
+    return possible(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SIZE)))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids that are similar enough."""
 
@@ -134,6 +149,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, per
                    .filter(_enough(bound("a_bitmap", "b_bitmap", "a_n", "b_n"), F.col("a_n"), F.col("b_n"), percent))
                    .select("a", "b", "a_n", "b_n", "a_doc_id", "b_doc_id"), "close_pairs")
     wanted = close.select(F.col("a").alias("set_id"), F.col("a_doc_id").alias("doc_id")).union(close.select("b", "b_doc_id")).distinct()
+    texts = texts.filter(_possible(wanted))
     # Repeated rows of one id may differ in text, so the set has to be the one that the pair means.
     arrays = stored(texts.join(wanted, "doc_id").select("set_id", hashes("text").alias("shingles"))
                     .dropDuplicates(["set_id"]), "shingle_arrays")
@@ -160,9 +176,9 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     firsts = full.groupBy("set_id").agg(F.first("n").alias("n"), F.first("firsts").alias("firsts"))
     band = F.floor(F.log("n") / math.log(100 / percent))
     rows = firsts.select("set_id", "n", band.alias("band"), F.posexplode("firsts").alias("place", "shingle"))
-    centre = F.expr("min(struct(set_id, n, band, place)) OVER (PARTITION BY shingle)")
+    centre = F.expr("min(struct(xxhash64(set_id, shingle) AS draw, set_id, n, band, place)) OVER (PARTITION BY shingle)")
     tiles = stored(rows.withColumn("centre", centre)
-                   .withColumn("shared", F.expr("max(set_id) OVER (PARTITION BY shingle)") != F.col("centre.set_id"))
+                   .withColumn("shared", F.expr("max(set_id) OVER (PARTITION BY shingle) != min(set_id) OVER (PARTITION BY shingle)"))
                    .filter("shared").drop("shared"), "tiles")
 
     def may_link(a: str, b: str) -> Column:
@@ -171,7 +187,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
 
     own = F.struct("set_id", "n", "band", "place")
     to_centre = (tiles.select("centre", own.alias("own")).filter("own.set_id != centre.set_id").filter(may_link("own", "centre"))
-                 .select(F.col("centre.set_id").alias("a"), F.col("own.set_id").alias("b")).distinct())
+                 .select(F.least("centre.set_id", "own.set_id").alias("a"), F.greatest("centre.set_id", "own.set_id").alias("b")).distinct())
     links = stored(_linked(to_centre, sets, texts, words, percent), "links_to_centres")
     known = connected_components(links)
 
