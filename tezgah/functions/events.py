@@ -15,10 +15,12 @@ from tezgah.functions.text import NUMBER_TEXT_FORM
 # (first six digits kept) and an optional zone offset that is ignored.
 WALL_CLOCK_FORM = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(\.[0-9]{1,6})?[0-9]*(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"(?:(\.[0-9]{1,6})[0-9]*)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
 # First non-blank character of a JSON object.
 JSON_OBJECT_START = r"^[ \t\r\n]*\{"
+# Last one. The parser itself stops after the first value and ignores what follows.
+JSON_OBJECT_END = r"\}[ \t\r\n]*\z"
 
 
 def parse_event(text: Column) -> Column:
@@ -28,7 +30,7 @@ def parse_event(text: Column) -> Column:
 
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text is valid JSON whose top-level value is an object."""
-    return parsed.isNotNull() & text.rlike(JSON_OBJECT_START)
+    return parsed.isNotNull() & text.rlike(JSON_OBJECT_START) & text.rlike(JSON_OBJECT_END)
 
 
 def field_text(v: Column, path: str) -> Column:

@@ -7,16 +7,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# All forms end in \z: a $ would also match before a final line break.
 # Optionally signed base-10 integer.
-INTEGER_FORM = r"^[+-]?[0-9]+$"
+INTEGER_FORM = r"^[+-]?[0-9]+\z"
 # Optionally signed decimal number: digits, optional fraction, optional exponent.
-DECIMAL_FORM = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_FORM = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Calendar date written yyyy-MM-dd.
-DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Wall-clock time written HH:mm:ss.
-TIME_FORM = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_FORM = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # A JSON number, or a string holding one.
-NUMBER_TEXT_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def null_tokens_to_null(c: Column, tokens: Iterable[str]) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tezgah.functions.events import JSON_OBJECT_START, field_text, parse_event, wall_clock
+from tezgah.functions.events import JSON_OBJECT_END, JSON_OBJECT_START, field_text, parse_event, wall_clock
 from tezgah.functions.text import (
     null_tokens_to_null,
     parse_date,
@@ -102,7 +102,7 @@ def _parsed_objects(events: DataFrame) -> DataFrame:
     """
     events = events.where(F.col("source_file").startswith(FEED_PREFIXES["iot"]))
     text = F.col("event_json")
-    one = F.when(text.rlike(JSON_OBJECT_START), F.array(parse_event(text)))
+    one = F.when(text.rlike(JSON_OBJECT_START) & text.rlike(JSON_OBJECT_END), F.array(parse_event(text)))
     return events.select("*", F.explode(one).alias("__v")).where(F.col("__v").isNotNull())
 
 
@@ -138,8 +138,10 @@ def iot_rejected_events(events: DataFrame) -> DataFrame:
     """Sensor events set aside by the bronze load: not JSON, or JSON that is not an object."""
     p = events.where(F.col("source_file").startswith(FEED_PREFIXES["iot"])).withColumn(
         "__v", parse_event(F.col("event_json")))
+    text = F.col("event_json")
     reason = (F.when(F.col("__v").isNull(), F.lit("not_json"))
-              .when(~F.col("event_json").rlike(JSON_OBJECT_START), F.lit("not_object")))
+              .when(~text.rlike(JSON_OBJECT_START), F.lit("not_object"))
+              .when(~text.rlike(JSON_OBJECT_END), F.lit("not_json")))
     return p.select("event_json", "source_file",
                     F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
                     reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -39,23 +39,25 @@ def daily_sales_fact(silver_pos: DataFrame, run_date: Column | None = None) -> D
     away from zero.
     """
     run_date = run_date if run_date is not None else F.current_date()
-    amount = F.col("total_amount").cast(_MONEY)
+    amount = F.col("total_amount").try_cast(_MONEY)
+    # An amount beyond the decimal leaves its own group without money figures, not the whole mart.
+    too_large = F.coalesce(F.max(F.col("total_amount").isNotNull() & amount.isNull()), F.lit(False))
     agg = silver_pos.groupBy(*DAILY_SALES_KEYS).agg(
-        F.sum(amount).alias("__revenue"),
+        F.when(~too_large, F.try_sum(amount)).alias("__revenue"),
         F.count(amount).alias("__amounts"),
         F.sum("quantity").alias("total_units_sold"),
         F.count("transaction_id").alias("total_transaction_done"),
         F.count_distinct("customer_id").alias("total_unique_customer"),
     )
-    mean = F.col("__revenue").cast("decimal(30,6)") / F.col("__amounts")
+    mean = F.col("__revenue").try_cast("decimal(30,6)") / F.col("__amounts")
     return agg.select(
         F.col("transaction_date").cast("timestamp_ntz").alias("report_date"),
         "store_id", "store_city", "store_name", "category",
-        F.round(F.col("__revenue"), 0).cast("bigint").alias("total_revenue_generated"),
+        F.round(F.col("__revenue"), 0).try_cast("bigint").alias("total_revenue_generated"),
         "store_region",
         "total_units_sold",
         "total_transaction_done",
-        F.round(mean, 0).cast("bigint").alias("average_cart_size"),
+        F.round(mean, 0).try_cast("bigint").alias("average_cart_size"),
         "total_unique_customer",
         run_date.alias("date_update"),
     )

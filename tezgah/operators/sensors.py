@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tezgah.functions.events import field_number, field_text
@@ -57,7 +57,7 @@ def device_last_seen(bronze_iot: DataFrame, silent_after_hours: float = 24.0) ->
     dev = last.join(events, "device_id").select(
         "device_id", F.col("__last.store_id").alias("store_id"), "events",
         F.col("__last.event_ts").alias("last_event_ts"))
-    ref = F.max("last_event_ts").over(Window.partitionBy())
+    ref = last.select(F.max("__last.event_ts")).scalar()
     hours = (F.unix_micros(ref.cast("timestamp")) - F.unix_micros(F.col("last_event_ts").cast("timestamp"))) / F.lit(3.6e9)
     return dev.select("device_id", "store_id", "events", "last_event_ts",
                       hours.alias("silent_hours")).withColumn(

@@ -18,11 +18,20 @@ from tezgah.plans.feeds import Feeds
 from tezgah.sources.landing import landing_manifest as _manifest
 
 
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """Write the table in full to a new location and return it as written."""
+    path = new_location(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Bronze loads and quarantines -------------------------------------------------
 
 def load_pos_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed bronze POS lines with file lineage; malformed lines left out."""
-    return Feeds(spark, tables_dir).bronze_pos
+    """Write and return typed bronze POS lines with file lineage; malformed lines go to a quarantine table."""
+    f = Feeds(spark, tables_dir)
+    _published(bronze.pos_rejected_lines(f.pos_lines), "bronze_pos_quarantine")
+    return _published(f.bronze_pos, "bronze_pos")
 
 
 def pos_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,13 +40,15 @@ def pos_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_erp_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze supplier orders by field name, with extract lineage."""
-    return Feeds(spark, tables_dir).bronze_erp
+    """Write and return bronze supplier orders by field name, with extract lineage."""
+    return _published(Feeds(spark, tables_dir).bronze_erp, "bronze_erp")
 
 
 def load_iot_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze sensor events: key fields extracted, event text kept whole."""
-    return Feeds(spark, tables_dir).bronze_iot
+    """Write and return bronze sensor events with key fields; texts that are no object go to a quarantine table."""
+    f = Feeds(spark, tables_dir)
+    _published(bronze.iot_rejected_events(f.iot_events), "bronze_iot_quarantine")
+    return _published(f.bronze_iot, "bronze_iot")
 
 
 def iot_rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,17 +70,17 @@ def pos_rows_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2024-04-0
 
 def merge_pos_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver POS: cleaned lines, insert-only by transaction_id in landing order."""
-    return Feeds(spark, tables_dir).silver_pos
+    return _published(Feeds(spark, tables_dir).silver_pos, "silver_pos")
 
 
 def merge_erp_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver ERP: first extract version of each order_id."""
-    return Feeds(spark, tables_dir).silver_erp
+    return _published(Feeds(spark, tables_dir).silver_erp, "silver_erp")
 
 
 def merge_sensor_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver sensor readings: insert-only by (event_id, sensor_name)."""
-    return Feeds(spark, tables_dir).silver_sensor
+    return _published(Feeds(spark, tables_dir).silver_sensor, "silver_sensor")
 
 
 def sensor_readings_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,19 +96,19 @@ def iot_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Gold ------------------------------------------------------------------------
 
 def daily_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold daily sales per day, store and category."""
-    return Feeds(spark, tables_dir).daily_sales
+    """Write and return gold daily sales per day, store and category, sorted by report date."""
+    return _published(Feeds(spark, tables_dir).daily_sales.orderBy(F.col("report_date").asc_nulls_last()), "daily_sales_fact")
 
 
 def gross_margin_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold all-history margin per store and category."""
     f = Feeds(spark, tables_dir)
-    return marts.gross_margin_fact(f.silver_pos, f.silver_erp).drop("__sales_store_id")
+    return _published(marts.order_gross_margin(marts.gross_margin_fact(f.silver_pos, f.silver_erp)), "gross_margin_fact")
 
 
 def sensor_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold daily sensor means per store."""
-    return Feeds(spark, tables_dir).sensor_daily
+    return _published(Feeds(spark, tables_dir).sensor_daily, "sensor_pivot")
 
 
 # Reports ---------------------------------------------------------------------

@@ -39,8 +39,12 @@ assert tuple(f.name for f in ERP_EXTRACT_SCHEMA.fields) == ERP_FIELDS
 _NEVER_NULL = "\u0000"
 
 
+# A stream forgets, and no longer takes, files that are older than this against the newest one.
+_NEVER_TOO_OLD = "36500d"
+
+
 def _reader(spark: SparkSession, streaming: bool):
-    return spark.readStream if streaming else spark.read
+    return spark.readStream.option("maxFileAge", _NEVER_TOO_OLD) if streaming else spark.read
 
 
 def relative_path(root: str, path: Column) -> Column:
@@ -73,18 +77,20 @@ def with_landing(df: DataFrame, root: str, manifest: DataFrame | None, path_col:
 
 
 def read_pos_csv(spark: SparkSession, root: str, manifest: DataFrame | None = None,
-                 streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+                 streaming: bool = False, max_files_per_trigger: int | None = None,
+                 multi_line: bool = False) -> DataFrame:
     """POS lines of the CSV files under `root`/pos whose names start with 'pos'.
 
     All 19 fields are read as text (one header line per file, optional
     double quotes, quotes escaped by doubling). An empty field, quoted or
     not, is the empty text, which the bronze load then treats as a null
     token. A line whose width is not 19 fields has its last field set to
-    NULL, so the bronze load rejects it as a short line.
+    NULL, so the bronze load rejects it as a short line. With `multi_line`
+    quoted fields may hold line breaks; a file is then read by one task.
     """
     folder, stem = FEED_PREFIXES["pos"].split("/", 1)
     r = (_reader(spark, streaming).schema(POS_TEXT_SCHEMA)
-         .option("header", True).option("quote", '"').option("escape", '"')
+         .option("header", True).option("multiLine", multi_line).option("quote", '"').option("escape", '"')
          .option("nullValue", _NEVER_NULL)
          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_malformed")
          .option("pathGlobFilter", f"{stem}*"))
@@ -124,7 +130,7 @@ def read_iot_json(spark: SparkSession, root: str, manifest: DataFrame | None = N
         events = (r.text(path).where(F.trim(F.col("value")) != F.lit(""))
                   .select(F.col("value").alias("event_json"), "_metadata"))
     elif layout == "array":
-        whole = r.option("wholetext", True).text(path)
+        whole = r.text(path, wholetext=True)
         elements = F.coalesce(F.from_json(F.col("value"), "array<string>"), F.array(F.col("value")))
         events = whole.select(F.explode(elements).alias("event_json"), "_metadata")
     else:

@@ -17,9 +17,16 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, replacing any earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows once.
+
+    A failed attempt is replaced. A finished one stays untouched when the
+    batch is replayed, so streams that read this table do not see its files
+    under new names and take their rows twice.
+    """
+    path = batch_path(table, batch_id)
+    if not table_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -62,7 +69,7 @@ def ensure_table_dir(spark: SparkSession, path: str) -> None:
 def read_batch_stream(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """A batch-partitioned table read as a stream of its newly written files."""
     ensure_table_dir(spark, table)
-    return spark.readStream.schema(with_batch_col(schema)).parquet(table).drop(BATCH_COL)
+    return spark.readStream.option("maxFileAge", "36500d").schema(with_batch_col(schema)).parquet(table).drop(BATCH_COL)
 
 
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
