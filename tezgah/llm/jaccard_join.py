@@ -34,6 +34,8 @@ WORDS = 5
 PERCENT = 80
 # Shingles are counted in 2 ** 20 classes of their hash, which tell frequent ones from rare ones.
 SKETCH_BITS = 20
+# Shared shingles that a set brings along to tell repeated pairs.
+FIRST_SHARED = 8
 # Positions of the bitmap that tells which documents a join may need; 4 MB of it reach each task at most.
 FILTER_SIZE = 1 << 22
 
@@ -199,8 +201,16 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
 
     members = stored(labelled(labelled(tiles, "set_id", "component"), "centre.set_id", "main")
                      .select("shingle", own.alias("own"), "component", "main"), "labelled_tiles")
-    apart = members.filter("component != main").select("shingle", F.col("own").alias("other"), F.col("component").alias("other_component"))
-    across = (apart.join(members, "shingle").filter("component != other_component").filter(may_link("own", "other"))
+    # Each set brings the first shingles it shares, so that a pair mostly shows in the first of its common tiles only.
+    members = (members.withColumn("settled", F.expr("min(component) OVER (PARTITION BY shingle) = max(component) OVER (PARTITION BY shingle)"))
+               .filter("NOT settled").withColumn("shared", F.expr(
+                   "slice(collect_list(shingle) OVER (PARTITION BY own.set_id ORDER BY own.place "
+                   f"ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 1, {FIRST_SHARED})")))
+    members = stored(members.drop("settled"), "unsettled_tiles")
+    apart = members.filter("component != main").select("shingle", F.col("own").alias("other"), F.col("component").alias("other_component"),
+                                                        F.col("shared").alias("other_shared"))
+    first_common = F.coalesce(F.get(F.array_intersect("shared", "other_shared"), F.lit(0)), F.col("shingle"))
+    across = (apart.join(members, "shingle").filter("component != other_component").filter(first_common == F.col("shingle")).filter(may_link("own", "other"))
               .select(F.least("own.set_id", "other.set_id").alias("a"), F.greatest("own.set_id", "other.set_id").alias("b")).distinct()
               .join(to_centre, ["a", "b"], "left_anti"))
     links = links.union(_linked(across, sets, texts, words, percent))

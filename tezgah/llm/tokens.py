@@ -13,8 +13,8 @@ from functools import lru_cache
 
 import numpy as np
 
-# Words remembered by a worker before it starts anew; about 200 MB.
-REMEMBERED_WORDS = 1_000_000
+# Words remembered by a worker before it starts anew; about 100 MB.
+REMEMBERED_WORDS = 500_000
 # Bytes of one text that are taken at a time.
 BLOCK_BYTES = 1 << 20
 
