@@ -6,7 +6,6 @@ import math
 import os
 import re
 import uuid
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -140,4 +139,4 @@ def test_sampled_segmentations(docs):
     assert once == twice and all(r.back == (r.text or "") for r in once)
     ways = {(r.doc_id, bytes(r.s.ids)) for r in once if r.doc_id != 4}
     assert len(ways) == sum(r.doc_id != 4 for r in once)
-    assert all(0 <= r.s.inclusion <= 1 for r in once) and zlib.crc32(once[0].s.ids) is not None
+    assert all(0 <= r.s.inclusion <= 1 for r in once)

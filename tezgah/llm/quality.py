@@ -45,12 +45,12 @@ class Rules:
 def line_fault(line: bytes, n_words: int, rules: Rules) -> str | None:
     """The first rule that a line with words breaks, or None for a good line."""
     size = len(line)
+    if n_words >= 3 and len(_SEPARATORS.findall(line)) > rules.max_separators_per_word * n_words:
+        return "navigation"
     if size - len(line.translate(None, SYMBOLS)) > rules.max_symbol_share * size:
         return "symbols"
     if line.count(b"!") + line.count(b"?") > max(3, rules.max_marks_per_word * n_words):
         return "punctuation"
-    if n_words >= 3 and len(_SEPARATORS.findall(line)) > rules.max_separators_per_word * n_words:
-        return "navigation"
     if size < 400 and _BOILERPLATE.search(line.lower()):
         return "boilerplate"
     return None
