@@ -12,8 +12,9 @@ both sets bound the overlap from above by a bit count; and last, the sorted
 shingle arrays are intersected.
 
 To keep groups of thousands of near copies linear, a tile first compares its
-members with one of them, drawn anew for each tile, so that members of a group
-meet many others. Only sets that are then still in different components are
+members with one of them: the one with the fewest rarer shingles, which is the
+least edited copy and so the closest to most others. Ties are drawn anew for
+each tile, so that members of a group meet many others. Only sets that are then still in different components are
 compared with each other. No link between components is lost.
 """
 
@@ -32,29 +33,71 @@ from tezgah.llm.storage import stored
 
 WORDS = 5
 PERCENT = 80
-# Shingles are counted in 2 ** 20 classes of their hash, which tell frequent ones from rare ones.
-SKETCH_BITS = 20
+# Shingles are counted in 2 ** 18 classes of their hash, which tell frequent ones from rare ones.
+SKETCH_BITS = 18
 # Shared shingles that a set brings along to tell repeated pairs.
 FIRST_SHARED = 8
 # Positions of the bitmap that tells which documents a join may need; 4 MB of it reach each task at most.
 FILTER_SIZE = 1 << 22
 
+# Texts are hashed in blocks of so many bytes, which bounds the memory that a very long text takes.
+BLOCK = 1 << 14
+
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
+_BASE = 0x9E3779B97F4A7C15
+_POWERS = np.cumprod(np.r_[np.uint64(1), np.full(BLOCK - 1, _BASE, np.uint64)])
+_INVERSES = np.cumprod(np.r_[np.uint64(1), np.full(BLOCK - 1, pow(_BASE, -1, 1 << 64), np.uint64)])
+_BYTES = np.array([xxhash.xxh3_64_intdigest(bytes([b]).lower()) for b in range(256)], np.uint64)
+_IN_WORD = np.array([not bytes([b]).isspace() for b in range(256)])
+
+
+def _block_hashes(data: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of the words in less than a block, from differences of running sums."""
+    padded = np.zeros(len(data) + 2, bool)
+    padded[1:-1] = in_word
+    edges = np.flatnonzero(padded[1:] != padded[:-1])
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * _POWERS[:len(data)], out=sums[1:])
+    return (sums[edges[1::2]] - sums[edges[::2]]) * _INVERSES[edges[::2]]
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of each word, with A-Z taken as a-z."""
+    data = np.frombuffer(text, np.uint8)
+    found, at = [], 0
+    while at < len(data):
+        in_word = _IN_WORD[data[at:at + BLOCK]]
+        end = len(in_word)
+        if end == BLOCK:
+            spaces = np.flatnonzero(~in_word)
+            if not len(spaces):
+                # A word of a block or more is hashed as a whole.
+                word = text[at:].split(None, 1)[0]
+                found.append(np.array([xxhash.xxh3_64_intdigest(word.lower())], np.uint64))
+                at += len(word)
+                continue
+            end = int(spaces[-1]) + 1
+        found.append(_block_hashes(data[at:at + end], in_word[:end]))
+        at += end
+    return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
 def shingles(text: bytes | None, words: int = WORDS) -> np.ndarray:
     """Sorted hashes of the distinct shingles; of a shorter text, one for all its words."""
-    found = (text or b"").lower().split()
-    if not found:
-        return np.empty(0, np.uint64)
-    h = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
-    width = min(words, len(found))
-    n = len(found) - width + 1
+    h = word_hashes(text or b"")
+    if not len(h):
+        return h
+    width = min(words, len(h))
+    n = len(h) - width + 1
     out = np.full(n, width, np.uint64)
     for i in range(width):
         out = (out ^ (out >> np.uint64(31))) * _MIX[i % len(_MIX)] + h[i:i + n]
     out = (out ^ (out >> np.uint64(32))) * _MIX[0]
-    return np.unique(out ^ (out >> np.uint64(29)))
+    out ^= out >> np.uint64(29)
+    out.sort()
+    new = np.ones(n, bool)
+    np.not_equal(out[1:], out[:-1], out=new[1:])
+    return out[new]
 
 
 def _classes(hashes: np.ndarray) -> np.ndarray:
@@ -65,8 +108,8 @@ def _count_classes(words: int):
     def count(batches):
         total = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
-            for text in batch.column(0).cast(pa.large_binary()).to_pylist():
-                np.add.at(total, _classes(shingles(text, words)), 1)
+            for text in batch.column(0).cast(pa.large_binary()):
+                np.add.at(total, _classes(shingles(text.as_py(), words)), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["class", "n"])
 
@@ -178,7 +221,7 @@ def near_copies(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
     firsts = full.groupBy("set_id").agg(F.first("n").alias("n"), F.first("firsts").alias("firsts"))
     band = F.floor(F.log("n") / math.log(100 / percent))
     rows = firsts.select("set_id", "n", band.alias("band"), F.posexplode("firsts").alias("place", "shingle"))
-    centre = F.expr("min(struct(xxhash64(set_id, shingle) AS draw, set_id, n, band, place)) OVER (PARTITION BY shingle)")
+    centre = F.expr("min(struct(place, xxhash64(set_id, shingle) AS draw, set_id, n, band)) OVER (PARTITION BY shingle)")
     tiles = stored(rows.withColumn("centre", centre)
                    .withColumn("shared", F.expr("max(set_id) OVER (PARTITION BY shingle) != min(set_id) OVER (PARTITION BY shingle)"))
                    .filter("shared").drop("shared"), "tiles")

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from tezgah.plans.storage import new_location
 
+# Lets Spark remove the shuffle files of a query as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def ensure_shared_folder(spark) -> None:
     """Name a shared folder only where the session has none, as in a local trial run."""
@@ -20,9 +23,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then restart from the written files, so losing an executor
     costs no recomputation and row numbers given before the write stay fixed.
+    The shuffle files behind them are of no more use and go at once.
     """
     spark = df.sparkSession
     ensure_shared_folder(spark)
     path = new_location(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
