@@ -140,3 +140,24 @@ def test_sampled_segmentations(docs):
     ways = {(r.doc_id, bytes(r.s.ids)) for r in once if r.doc_id != 4}
     assert len(ways) == sum(r.doc_id != 4 for r in once)
     assert all(0 <= r.s.inclusion <= 1 for r in once)
+
+
+def test_first_segmentation_is_drawn_by_its_weight():
+    lattices = sampled_pieces.Lattices(PIECES, 1.0)
+    ids = {p: lattices.processor.piece_to_id(p) for p in ("▁the", "▁t", "he")}
+    rng = np.random.default_rng(5)
+    drawn = Counter()
+    for _ in range(4000):
+        [(pieces, log_prob, _)] = sampled_pieces.sample(lattices, "the", 1, rng)
+        drawn[tuple(pieces.tolist()), round(math.exp(log_prob), 4)] += 1
+    (whole, p), (split, q) = (key for key, _ in drawn.most_common(2))
+    assert {whole, split} == {(ids["▁the"],), (ids["▁t"], ids["he"])}
+    assert math.isclose(drawn[whole, p] / 4000, p, abs_tol=0.03) and p + q > 0.999
+
+
+def test_segmentations_of_odd_characters_decode_to_the_text():
+    lattices = sampled_pieces.Lattices(PIECES, 1.0)
+    for text in (" ", "\n", "x\0y ▁ é 漢字🙂 \n\n  z" * 3):
+        ways = sampled_pieces.sample(lattices, text, 3, np.random.default_rng(1))
+        assert len({tuple(ids) for ids, *_ in ways}) == len(ways)
+        assert all(lattices.processor.decode(ids.tolist()) == text for ids, *_ in ways)
