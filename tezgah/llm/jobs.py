@@ -76,6 +76,7 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of every document, as piece counts and checksums."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     sampled = sampled_pieces.with_samples(docs, tokenizer_file(PIECE_MODEL))
-    return sampled.select("doc_id", F.posexplode("samples").alias("sample", "s")).select(
+    # Each document has a sample. The outer form spares a filter on empty lists, which would draw all samples twice.
+    return sampled.select("doc_id", F.posexplode_outer("samples").alias("sample", "s")).select(
         "doc_id", "sample", (F.octet_length("s.ids") / 4).cast("long").alias("n_pieces"), F.crc32("s.ids").alias("ids_crc32"),
         "s.log_prob", "s.inclusion")
