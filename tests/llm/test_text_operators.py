@@ -122,6 +122,14 @@ def test_disclosing_words_are_masked(spark):
     assert "Zebulon" not in masked[0] and "<EMAIL>" in masked[0] and "<PHONE>" in masked[0] and masked[7] == rows[7][1]
 
 
+def test_disclosing_words_far_from_the_entity_are_masked(spark):
+    # Made-up contact data: the name stands paragraphs away from the address.
+    rows = [(i, f"Ask for Zebulon today. {'Nothing else is said here. ' * 20}Write to z@example.com, line {i}") for i in range(4)]
+    rows += [(i, f"Ask for anyone today. Nothing else is said here. Write to the office, line {i}") for i in range(4, 40)]
+    masked = {r.doc_id: r.text for r in sanitise.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(masked[i].startswith("Ask for <TERM> today. Nothing else") for i in range(4)) and masked[7] == rows[7][1]
+
+
 def test_class_model(docs):
     model = class_lm.train(docs, classes=3, clustered=5, head=10)
     counts = Counter(w for t in [*TEXTS, TEXTS[4]] for w in [*(t or "").lower().encode().split(), b""])

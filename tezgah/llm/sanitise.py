@@ -8,8 +8,9 @@ entity carries. It is 1 for a word that never occurs without the entity, and 0
 for an unrelated one. Words above a threshold are masked in the documents that
 hold the entity. Everything is built from DataFrame functions.
 
-A word counts as occurring with an entity within some characters of it, so
-the work grows with the number of entities and not with the square of a text.
+A word counts as occurring with an entity wherever both stand in one document.
+Only entities that several documents hold, and words rare enough to reach the
+threshold, are paired.
 """
 
 from __future__ import annotations
@@ -83,35 +84,34 @@ def _has_entity(spans: str) -> Column:
     return sum(sizes[1:], sizes[0]) > 0
 
 
-def _disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float, min_documents: int, reach: int) -> DataFrame:
+def _disclosing_terms(found: DataFrame, docs: DataFrame, threshold: float, min_documents: int) -> DataFrame:
     """row_no and the words of that document that give away one of its entities."""
     spans = F.concat(*[F.col(f"spans.{kind}") for kind, *_ in _ENTITIES])
-    near = found.select("row_no", "text", F.explode(spans).alias("span")).select(
-        "row_no", F.substr("text", F.col("span.start") + 1, F.col("span.end") - F.col("span.start")).alias("entity"),
-        F.substr("text", F.greatest(F.col("span.start") - reach, F.lit(0)) + 1, F.least(F.col("span.start"), F.lit(reach))).alias("before"),
-        F.substr("text", F.col("span.end") + 1, F.lit(reach)).alias("after"))
-    # A word that the reach cuts through is left out.
-    words = F.split(F.lower(F.concat_ws(" ", F.regexp_replace("before", rf"^{_WORD}", ""), F.regexp_replace("after", rf"{_WORD}$", ""))), _BETWEEN_WORDS)
-    pairs = stored(near.select("row_no", F.xxhash64("entity").alias("entity"), F.explode(words).alias("term"))
-                   .filter("term != ''").distinct(), "entity_terms")
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= min_documents)
-    with_entity = pairs.select("entity", "row_no").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-
-    all_words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), _BETWEEN_WORDS))).alias("term"))
-    with_term = all_words.groupBy("term").agg(F.count("*").alias("n_term"))
+    held = stored(found.select("row_no", "text", F.explode(spans).alias("span")).select(
+        "row_no", F.xxhash64(F.substr("text", F.col("span.start") + 1, F.col("span.end") - F.col("span.start"))).alias("entity")).distinct(), "entities")
     n_docs = docs.count()
-    information = -F.log(F.col("n_entity") / n_docs)
+    with_entity = held.groupBy("entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity").between(min_documents, n_docs - 1))
+    repeated = stored(held.join(with_entity, "entity"), "repeated_entities")
+
+    def distinct_words(texts: DataFrame, *columns: str) -> DataFrame:
+        return texts.select(*columns, F.explode(F.array_distinct(F.split(F.lower("text"), _BETWEEN_WORDS))).alias("term")).filter("term != ''")
+
+    with_term = distinct_words(docs).groupBy("term").agg(F.count("*").alias("n_term")).filter(F.col("n_term") >= min_documents)
+    words = distinct_words(found.join(repeated.select("row_no").distinct(), "row_no", "left_semi"), "row_no").join(with_term, "term")
+    needed = threshold * F.log(n_docs / F.col("n_entity"))
+    # Even if it stood with the entity every time, a more frequent word could not share enough. The margin is for rounding.
+    pairs = stored(repeated.join(words, "row_no").filter(F.log(n_docs / F.col("n_term")) >= needed - 1e-9), "entity_terms")
     shared = F.log(F.col("both") * n_docs / (F.col("n_entity") * F.col("n_term")))
-    telling = stored(together.join(with_entity, "entity").join(with_term, "term")
-                     .filter((information > 0) & (shared >= threshold * information)).select("entity", "term"), "disclosing_terms")
+    telling = (pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("both"))
+               .filter((F.col("both") >= min_documents) & (shared >= needed)).select("entity", "term"))
     return pairs.join(telling, ["entity", "term"]).groupBy("row_no").agg(F.collect_set("term").alias("terms"))
 
 
-def _found(docs: DataFrame, threshold: float, min_documents: int, reach: int) -> tuple[DataFrame, DataFrame]:
+def _found(docs: DataFrame, threshold: float, min_documents: int) -> tuple[DataFrame, DataFrame]:
     """Documents without entities as they are, and those with one together with all their spans."""
     marked = docs.select(F.struct("*").alias("doc"), F.col("text"), entity_spans(F.col("text")).alias("spans"))
     found = stored(marked.filter(_has_entity("spans")).withColumn("row_no", F.monotonically_increasing_id()), "with_entities")
-    terms = _disclosing_terms(found, docs, threshold, min_documents, reach)
+    terms = _disclosing_terms(found, docs, threshold, min_documents)
     told = found.join(terms, "row_no", "left")
     word_spans = F.when(F.col("terms").isNotNull(), match_spans(F.col("text"), _WORD, lambda w: F.array_contains("terms", F.lower(w))))
     entities = F.concat(*[F.col(f"spans.{kind}") for kind, *_ in _ENTITIES])
@@ -128,16 +128,16 @@ def _listed(kinds: list[str]) -> Column:
     return F.array_join(F.concat(*map(of_kind, kinds)), ",")
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.9, min_documents: int = 3, reach: int = 100) -> DataFrame:
+def find_personal_data(docs: DataFrame, threshold: float = 0.9, min_documents: int = 3) -> DataFrame:
     """doc_id, a count for each kind of entity, base_sha256 and spans, for each row of `docs`.
 
     `spans` lists entities and disclosing words as kind:start:end; base_sha256
     is the digest of that list for the entities alone. A word is disclosing
-    when it occurs within `reach` characters of an entity in at least
-    `min_documents` documents and shares `threshold` of its information.
+    when it stands in at least `min_documents` documents with the same entity
+    and shares `threshold` of its information.
     A null text has no spans.
     """
-    clean, told = _found(docs.select("doc_id", "text"), threshold, min_documents, reach)
+    clean, told = _found(docs.select("doc_id", "text"), threshold, min_documents)
     kinds = [kind for kind, *_ in _ENTITIES]
     both = told.select("doc.doc_id", "spans").unionByName(clean.select(
         "doc.doc_id", F.col("spans").withField(TERM, F.array().cast(_SPANS)).alias("spans")))
@@ -145,12 +145,12 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9, min_documents: i
                        F.sha2(_listed(kinds), 256).alias("base_sha256"), _listed([*kinds, TERM]).alias("spans"))
 
 
-def mask_personal_data(docs: DataFrame, threshold: float = 0.9, min_documents: int = 3, reach: int = 100) -> DataFrame:
+def mask_personal_data(docs: DataFrame, threshold: float = 0.9, min_documents: int = 3) -> DataFrame:
     """`docs` with entities and disclosing words in `text` replaced by a mask that names their kind.
 
     All rows and columns stay. Where spans overlap, the first names the mask and all are covered.
     """
-    clean, told = _found(docs, threshold, min_documents, reach)
+    clean, told = _found(docs, threshold, min_documents)
 
     def with_mask(kind: str) -> Column:
         return F.transform(f"spans.{kind}", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(MASKS[kind]).alias("mask")))
