@@ -130,6 +130,13 @@ def test_disclosing_words_far_from_the_entity_are_masked(spark):
     assert all(masked[i].startswith("Ask for <TERM> today. Nothing else") for i in range(4)) and masked[7] == rows[7][1]
 
 
+def test_disclosing_first_and_last_words_are_masked(spark):
+    # Made-up contact data: one name begins the text and another ends it.
+    rows = [(i, "Zebulon answers at z@example.com for Quillon") for i in range(4)] + [(i, "Anyone answers at the office for all") for i in range(4, 40)]
+    masked = {r.doc_id: r.text for r in sanitise.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert masked[0] == "<TERM> answers at <EMAIL> for <TERM>" and masked[7] == rows[7][1]
+
+
 def test_class_model(docs):
     model = class_lm.train(docs, classes=3, clustered=5, head=10)
     counts = Counter(w for t in [*TEXTS, TEXTS[4]] for w in [*(t or "").lower().encode().split(), b""])
