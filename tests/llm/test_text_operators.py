@@ -148,6 +148,23 @@ def test_class_model(docs):
         assert r.score <= 0
 
 
+def test_rare_words_have_classes_and_give_context(spark):
+    # Made-up sentences: rare names stand before verbs and rare places after "in", never the other way round.
+    rows = [(i, f"the name{i % 30} runs in place{i % 30} and the name{(i + 7) % 30} sleeps in place{(i + 11) % 30}") for i in range(300)]
+    model = class_lm.train(spark.createDataFrame(rows, "doc_id long, text string"), classes=6, clustered=6, head=8)
+    of = {bytes(r.word).decode(): r["class"] for r in model.counts.collect()}
+    names, places = ({of[f"{kind}{i}"] for i in range(30)} for kind in ("name", "place"))
+    assert len(of) == 66 and not names & places
+    tests = [(0, "the name1 runs in place2"), (1, "the place2 runs in name1"), (2, "name1 place2"), (3, "never seen")]
+    got = {r.doc_id: r for r in class_lm.score_documents(spark.createDataFrame(tests, "doc_id long, text string"), model).collect()}
+    assert got[0].score > got[1].score + 2
+    size, step = model.class_size, model.transition
+    n = {bytes(r.word).decode(): r.n for r in model.counts.collect()}
+    path = [of[""], of["name1"], of["place2"], of[""]]
+    wanted = sum(step[a, b] for a, b in zip(path, path[1:])) + sum(math.log10(n[w]) - size[of[w]] for w in ("name1", "place2"))
+    assert math.isclose(got[2].score, wanted, rel_tol=1e-9) and got[3].n_known == 1
+
+
 def test_sampled_segmentations(docs):
     once, twice = (sampled_pieces.with_samples(docs.filter("doc_id != 9"), PIECES, k=3).select("doc_id", "text", F.explode("samples").alias("s"))
                    .withColumn("back", sampled_pieces.decoded("s.ids", PIECES)).collect() for _ in range(2))
