@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tezgah.llm import class_lm, exact_dedup, jaccard_join, language_id, packing, quality, sampled_pieces, sanitise, token_counts
+from tezgah.llm import class_lm, exact_dedup, jaccard_join, language_id, line_runs, packing, quality, sampled_pieces, sanitise, source_divergence, token_counts
 from tezgah.llm.folds import in_fold
 from tezgah.sources.tables import read_table
 
@@ -80,3 +80,16 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampled.select("doc_id", F.posexplode_outer("samples").alias("sample", "s")).select(
         "doc_id", "sample", (F.octet_length("s.ids") / 4).cast("long").alias("n_pieces"), F.crc32("s.ids").alias("ids_crc32"),
         "s.log_prob", "s.inclusion")
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set a source apart."""
+    return source_divergence.divergences(read_table(spark, tables_dir, "documents"))
+
+
+def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that many documents share, as line counts and a digest of what stays."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    index = line_runs.LineIndex(f"lines_{uuid.uuid4().hex}")
+    line_runs.load_corpus(docs, index)
+    return line_runs.drop_common_lines(docs, index).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
