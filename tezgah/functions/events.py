@@ -6,7 +6,10 @@ without re-parsing. Paths are case-sensitive and a missing path gives NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tezgah.functions.text import NUMBER_TEXT_FORM
@@ -19,18 +22,37 @@ WALL_CLOCK_FORM = (
 )
 # First non-blank character of a JSON object.
 JSON_OBJECT_START = r"^[ \t\r\n]*\{"
-# Last one. The parser itself stops after the first value and ignores what follows.
-JSON_OBJECT_END = r"\}[ \t\r\n]*\z"
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+@contextmanager
+def repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """Plans built inside accept JSON objects that repeat a key; the last value counts."""
+    before = spark.conf.get(_REPEATED_KEYS)
+    spark.conf.set(_REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_REPEATED_KEYS, before)
 
 
 def parse_event(text: Column) -> Column:
-    """VARIANT of a JSON text, NULL when the text is not valid JSON."""
+    """VARIANT of a JSON text, NULL when the text doesn't start with valid JSON."""
     return F.try_parse_json(text)
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is valid JSON whose top-level value is an object."""
-    return parsed.isNotNull() & text.rlike(JSON_OBJECT_START) & text.rlike(JSON_OBJECT_END)
+def parse_with_end(text: Column) -> Column:
+    """VARIANT array of a JSON text and an end mark; see `ends_there`.
+
+    The parser stops after the first value and ignores what follows. In an
+    array before a mark, anything that follows the text's value shows.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def ends_there(text: Column, parsed: Column) -> Column:
+    """True when `parsed`, from `parse_with_end`, holds the text as exactly one JSON value; never NULL."""
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
 
 
 def field_text(v: Column, path: str) -> Column:
@@ -38,6 +60,14 @@ def field_text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def key_text(v: Column, key: str, text: Column) -> Column:
+    """Top-level field as text like `field_text`, a number with the digits that the event's text has."""
+    value = field_text(v, f"$.{key}")
+    written = F.regexp_extract_all(text, F.lit(rf'"{key}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda w: w.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike("^-?[0-9]"), F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
+
+
 def field_number(v: Column, path: str) -> Column:
     """Field as double when it is a number or a string holding a number; NULL otherwise."""
     t = field_text(v, path)

@@ -12,7 +12,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tezgah.functions.events import JSON_OBJECT_END, JSON_OBJECT_START, field_text, parse_event, wall_clock
+from tezgah.functions.events import (
+    JSON_OBJECT_START,
+    ends_there,
+    field_text,
+    key_text,
+    parse_event,
+    parse_with_end,
+    repeated_keys,
+    wall_clock,
+)
 from tezgah.functions.text import (
     null_tokens_to_null,
     parse_date,
@@ -100,10 +109,11 @@ def _parsed_objects(events: DataFrame) -> DataFrame:
     push a filter through (a plain filter on the parsed value would be
     pushed below the projection and parse each event twice).
     """
-    events = events.where(F.col("source_file").startswith(FEED_PREFIXES["iot"]))
     text = F.col("event_json")
-    one = F.when(text.rlike(JSON_OBJECT_START) & text.rlike(JSON_OBJECT_END), F.array(parse_event(text)))
-    return events.select("*", F.explode(one).alias("__v")).where(F.col("__v").isNotNull())
+    events = events.where(F.col("source_file").startswith(FEED_PREFIXES["iot"]) & text.rlike(JSON_OBJECT_START))
+    with repeated_keys(events.sparkSession):
+        parsed = events.select("*", F.explode(F.array(parse_with_end(text))).alias("__w"))
+    return parsed.where(ends_there(text, F.col("__w"))).withColumn("__v", F.try_variant_get("__w", "$[0]", "variant"))
 
 
 def load_iot_bronze(events: DataFrame, clock: Column | None = None, keep_payload: bool = False) -> DataFrame:
@@ -113,14 +123,14 @@ def load_iot_bronze(events: DataFrame, clock: Column | None = None, keep_payload
     (`__payload`), so steps in the same plan that flatten the event do not
     parse its text again.
     """
-    v = F.col("__v")
+    v, text = F.col("__v"), F.col("event_json")
     return _parsed_objects(events).select(
-        field_text(v, "$.event_id").alias("event_id"),
-        field_text(v, "$.event_type").alias("event_type"),
-        field_text(v, "$.store_id").alias("store_id"),
-        field_text(v, "$.store_name").alias("store_name"),
+        key_text(v, "event_id", text).alias("event_id"),
+        key_text(v, "event_type", text).alias("event_type"),
+        key_text(v, "store_id", text).alias("store_id"),
+        key_text(v, "store_name", text).alias("store_name"),
         wall_clock(field_text(v, "$.timestamp")).alias("event_ts"),
-        field_text(v, "$.device_id").alias("device_id"),
+        key_text(v, "device_id", text).alias("device_id"),
         F.col("event_json").alias("raw_payload"),
         "source_file",
         audit_clock(clock).alias("loaded_at"),
@@ -136,15 +146,14 @@ def event_payload(bronze: DataFrame) -> Column:
 
 def iot_rejected_events(events: DataFrame) -> DataFrame:
     """Sensor events set aside by the bronze load: not JSON, or JSON that is not an object."""
-    p = events.where(F.col("source_file").startswith(FEED_PREFIXES["iot"])).withColumn(
-        "__v", parse_event(F.col("event_json")))
     text = F.col("event_json")
-    reason = (F.when(F.col("__v").isNull(), F.lit("not_json"))
-              .when(~text.rlike(JSON_OBJECT_START), F.lit("not_object"))
-              .when(~text.rlike(JSON_OBJECT_END), F.lit("not_json")))
-    return p.select("event_json", "source_file",
-                    F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
-                    reason.alias("reason")).where(F.col("reason").isNotNull())
+    with repeated_keys(events.sparkSession):
+        parsed = events.where(F.col("source_file").startswith(FEED_PREFIXES["iot"])).select(
+            "*", F.explode(F.array(parse_with_end(text))).alias("__w"))
+    reason = F.when(~ends_there(text, F.col("__w")), F.lit("not_json")).when(~text.rlike(JSON_OBJECT_START), F.lit("not_object"))
+    return parsed.select("event_json", "source_file",
+                         F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
+                         reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def rows_as_of(bronze: DataFrame, as_of, landed_col: str = "landed_at",

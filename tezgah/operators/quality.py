@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tezgah.functions.clock import micros
 from tezgah.functions.text import category_key, store_key
 from tezgah.operators.bronze import _classify_pos
 from tezgah.settings import POS_FIELDS, POS_NULL_TOKENS
@@ -106,17 +107,16 @@ def feed_freshness(manifest: DataFrame) -> DataFrame:
     """
     ts = F.col("modified_at")
     day_w = Window.partitionBy("feed", "__day").orderBy(ts)
-    micros = F.unix_micros(ts.cast("timestamp"))
+    at = micros(ts)
     within = manifest.withColumn("__day", F.to_date(ts)).withColumn(
-        "__gap", micros - F.lag(micros).over(day_w))
+        "__gap", at - F.lag(at).over(day_w))
     days = within.groupBy("feed", "__day").agg(
         F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"),
         F.min(ts).alias("first"), F.max(ts).alias("last"), F.max("__gap").alias("gap_in_day"))
     feed_w = Window.partitionBy("feed").orderBy("__day")
     days = days.withColumn(
         "gap_before_day",
-        F.unix_micros(F.col("first").cast("timestamp"))
-        - F.unix_micros(F.lag("last").over(feed_w).cast("timestamp")))
+        micros(F.col("first")) - micros(F.lag("last").over(feed_w)))
     agg = days.groupBy("feed").agg(
         F.sum("files").alias("files"), F.sum("bytes").alias("total_bytes"),
         F.min("first").alias("first_landed_at"), F.max("last").alias("last_landed_at"),

@@ -13,7 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tezgah.functions.events import field_number, field_text
+from tezgah.functions.clock import hour_start, micros
+from tezgah.functions.events import field_number, field_text, repeated_keys
 from tezgah.operators.bronze import event_payload
 from tezgah.functions.text import round_half_away
 from tezgah.settings import SENSOR_BOUNDS
@@ -27,7 +28,7 @@ def _valid_readings(silver_sensor: DataFrame) -> DataFrame:
 def sensor_hourly_stats(silver_sensor: DataFrame) -> DataFrame:
     """Hourly count, min, max and mean of each sensor per store."""
     return _valid_readings(silver_sensor).groupBy(
-        "store_id", "sensor_name", F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("hour_start")
+        "store_id", "sensor_name", hour_start(F.col("event_ts")).alias("hour_start")
     ).agg(F.count(F.lit(1)).alias("readings"), F.min("sensor_value").alias("min_value"),
           F.max("sensor_value").alias("max_value"), F.avg("sensor_value").alias("mean_value"))
 
@@ -58,7 +59,7 @@ def device_last_seen(bronze_iot: DataFrame, silent_after_hours: float = 24.0) ->
         "device_id", F.col("__last.store_id").alias("store_id"), "events",
         F.col("__last.event_ts").alias("last_event_ts"))
     ref = last.select(F.max("__last.event_ts")).scalar()
-    hours = (F.unix_micros(ref.cast("timestamp")) - F.unix_micros(F.col("last_event_ts").cast("timestamp"))) / F.lit(3.6e9)
+    hours = (micros(ref) - micros(F.col("last_event_ts"))) / F.lit(3.6e9)
     return dev.select("device_id", "store_id", "events", "last_event_ts",
                       hours.alias("silent_hours")).withColumn(
         "silent", F.col("silent_hours") > F.lit(silent_after_hours))
@@ -66,9 +67,10 @@ def device_last_seen(bronze_iot: DataFrame, silent_after_hours: float = 24.0) ->
 
 def _battery(bronze_iot: DataFrame) -> DataFrame:
     v = event_payload(bronze_iot)
-    return bronze_iot.select("device_id", "event_ts", "store_id",
-                             round_half_away(field_number(v, "$.metadata.battery_pct")).alias("battery"),
-                             field_text(v, "$.metadata.firmware").alias("firmware"))
+    with repeated_keys(bronze_iot.sparkSession):
+        return bronze_iot.select("device_id", "event_ts", "store_id",
+                                 round_half_away(field_number(v, "$.metadata.battery_pct")).alias("battery"),
+                                 field_text(v, "$.metadata.firmware").alias("firmware"))
 
 
 def device_battery_status(bronze_iot: DataFrame, low_below: int = 20) -> DataFrame:

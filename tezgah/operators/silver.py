@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tezgah.functions.events import field_array, field_number, field_text
+from tezgah.functions.events import field_array, field_number, field_text, repeated_keys
 from tezgah.functions.pos import clamp_negative, line_total, payment_code, transaction_ts
 from tezgah.functions.text import round_half_away
 from tezgah.operators.bronze import audit_clock, event_payload
@@ -116,7 +116,8 @@ def flatten_readings(bronze: DataFrame, clock: Column | None = None,
     rounded half away from zero.
     """
     v = F.col("__v")
-    events = bronze.select("*", event_payload(bronze).alias("__v"))
+    with repeated_keys(bronze.sparkSession):
+        events = bronze.select("*", event_payload(bronze).alias("__v"))
     exploded = events.select(
         "*", F.explode(field_array(v, "$.readings")).alias("__r"))
     r = F.col("__r")
@@ -143,7 +144,8 @@ def merge_sensor(bronze: DataFrame, clock: Column | None = None) -> DataFrame:
 def flatten_alerts(bronze: DataFrame) -> DataFrame:
     """One row per element of each event's non-empty `alerts` array."""
     v = F.col("__v")
-    events = bronze.select("event_id", "store_id", "event_ts", event_payload(bronze).alias("__v"))
+    with repeated_keys(bronze.sparkSession):
+        events = bronze.select("event_id", "store_id", "event_ts", event_payload(bronze).alias("__v"))
     a = F.col("__a")
     return events.select("event_id", "store_id", "event_ts",
                          F.explode(field_array(v, "$.alerts")).alias("__a")).select(

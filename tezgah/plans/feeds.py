@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tezgah.operators import bronze, marts, silver
+from tezgah.schemas import POS_LINES_SCHEMA
 from tezgah.sources import tables
 
 
@@ -28,7 +29,7 @@ class Feeds:
 
     @cached_property
     def pos_lines(self) -> DataFrame:
-        return self.table(tables.POS_LINES)
+        return tables.read_table(self.spark, self.folder, tables.POS_LINES, POS_LINES_SCHEMA)
 
     @cached_property
     def erp_orders(self) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tezgah.settings import ERP_FIELDS, FEED_PREFIXES, POS_FIELDS
+from tezgah.sources.landing import landing_manifest
 
 POS_TEXT_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in POS_FIELDS]
@@ -39,6 +40,10 @@ assert tuple(f.name for f in ERP_EXTRACT_SCHEMA.fields) == ERP_FIELDS
 _NEVER_NULL = "\u0000"
 
 
+# What stands between two events of a JSON text sequence.
+SEQUENCE_SEPARATOR = "\n\u001e"
+
+
 # A stream forgets, and no longer takes, files that are older than this against the newest one.
 _NEVER_TOO_OLD = "36500d"
 
@@ -120,13 +125,18 @@ def read_iot_json(spark: SparkSession, root: str, manifest: DataFrame | None = N
     """Sensor events of the JSON files under `root`/Iot named 'iot*', one row per event text.
 
     layout='lines': one event per line, text kept exactly as landed.
+    layout='sequence': a JSON text sequence, each event after the first begun
+    by a record separator (U+001E); events may hold line breaks, and their
+    text is kept exactly.
     layout='array': each file is one JSON array (or a lone object) of
     events; elements are re-serialised, so their text is normalised.
     """
     folder, stem = FEED_PREFIXES["iot"].split("/", 1)
     path = f"{root.rstrip('/')}/{folder}"
     r = _reader(spark, streaming).option("pathGlobFilter", f"{stem}*")
-    if layout == "lines":
+    if layout in ("lines", "sequence"):
+        if layout == "sequence":
+            r = r.option("lineSep", SEQUENCE_SEPARATOR)
         events = (r.text(path).where(F.trim(F.col("value")) != F.lit(""))
                   .select(F.col("value").alias("event_json"), "_metadata"))
     elif layout == "array":
@@ -136,3 +146,14 @@ def read_iot_json(spark: SparkSession, root: str, manifest: DataFrame | None = N
     else:
         raise ValueError(f"unknown layout {layout!r}")
     return with_landing(events, root, manifest, "source_file", "iot").select("event_json", "source_file", "landed_at")
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """`feed`, `path`, `size_bytes` and `modified_at` of all feed files under `root`; no content is read."""
+    found = None
+    for folder, stem in (p.split("/", 1) for p in FEED_PREFIXES.values()):
+        files = (spark.read.format("binaryFile").option("pathGlobFilter", f"{stem}*").load(f"{root.rstrip('/')}/{folder}")
+                 .select(relative_path(root, F.col("path")).alias("path"), F.col("length").alias("size_bytes"),
+                         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")))
+        found = files if found is None else found.unionByName(files)
+    return landing_manifest(found).select("feed", "path", "size_bytes", "modified_at")

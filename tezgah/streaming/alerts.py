@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tezgah import schemas
+from tezgah.functions.events import repeated_keys
 from tezgah.operators import silver
 from tezgah.streaming.common import read_batch_stream
 
@@ -21,4 +22,6 @@ def alerts_stream(spark: SparkSession, bronze_table: str, alerts_table: str, che
     w = (silver.flatten_alerts(events).writeStream.format("parquet")
          .option("path", alerts_table).option("checkpointLocation", checkpoint).outputMode("append"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    # A started stream keeps the session's settings of this moment.
+    with repeated_keys(spark):
+        return w.start()
