@@ -72,8 +72,8 @@ def sales_by_store_category(silver_pos: DataFrame) -> DataFrame:
     )
 
 
-def unit_cost_by_store_category(silver_erp: DataFrame, strict: bool = False) -> DataFrame:
-    """Unweighted mean of each order's total_cost / quantity_received per store and category.
+def unit_cost_sums(silver_erp: DataFrame, strict: bool = False) -> DataFrame:
+    """Sum and number of the orders' total_cost / quantity_received per store and category.
 
     An order counts only when the ratio exists. With `strict=True` a zero
     divisor raises instead, as plain division does under ANSI mode.
@@ -81,18 +81,27 @@ def unit_cost_by_store_category(silver_erp: DataFrame, strict: bool = False) ->
     cost = F.col("total_cost")
     received = F.col("quantity_received")
     ratio = cost / received if strict else F.try_divide(cost, received)
-    return silver_erp.groupBy("store_id", "category").agg(F.avg(ratio).alias("per_item_cost"))
+    return silver_erp.groupBy("store_id", "category").agg(F.sum(ratio).alias("cost_sum"), F.count(ratio).alias("costs"))
+
+
+def mean_unit_cost(sums: DataFrame) -> DataFrame:
+    """Unweighted mean cost of an item per store and category; NULL where no order has one."""
+    return sums.select("store_id", "category", F.try_divide("cost_sum", "costs").alias("per_item_cost"))
 
 
 def gross_margin_fact(silver_pos: DataFrame, silver_erp: DataFrame, strict: bool = False) -> DataFrame:
-    """All-history revenue, supplier cost, profit and margin per store and category.
+    """All-history revenue, supplier cost, profit and margin per store and category."""
+    return margin_by_store_category(sales_by_store_category(silver_pos), mean_unit_cost(unit_cost_sums(silver_erp, strict)))
+
+
+def margin_by_store_category(sales: DataFrame, unit_costs: DataFrame) -> DataFrame:
+    """Margins of grouped sales and unit costs.
 
     Groups are exact on each side; sales pair with costs when store id and
     category match ignoring case. A sales group matching two cost spellings
     appears twice; unmatched groups vanish.
     """
-    s = sales_by_store_category(silver_pos).alias("s")
-    c = unit_cost_by_store_category(silver_erp, strict).alias("c")
+    s, c = sales.alias("s"), unit_costs.alias("c")
     joined = s.join(
         c,
         (F.lower(F.col("s.store_id")) == F.lower(F.col("c.store_id")))

@@ -100,11 +100,11 @@ def merge_pos(bronze: DataFrame, clock: Column | None = None, keep: Sequence[str
     return first_batch_rows(cleaned, ["transaction_id"]).select(*SILVER_POS_COLUMNS, *keep)
 
 
-def merge_erp(bronze: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Silver ERP from all bronze rows: values unchanged, first landed extract per order_id."""
+def merge_erp(bronze: DataFrame, clock: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Silver ERP from all bronze rows: values unchanged, first landed extract per order_id; `keep` as in `merge_pos`."""
     rows = bronze.select(*ERP_FIELDS, "load_time", "source_file",
                          audit_clock(clock).alias("processed_time"), "landed_at")
-    return first_batch_rows(rows, ["order_id"]).select(*SILVER_ERP_COLUMNS)
+    return first_batch_rows(rows, ["order_id"]).select(*SILVER_ERP_COLUMNS, *keep)
 
 
 def flatten_readings(bronze: DataFrame, clock: Column | None = None,
@@ -135,10 +135,10 @@ def flatten_readings(bronze: DataFrame, clock: Column | None = None,
     )
 
 
-def merge_sensor(bronze: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Silver sensor readings: flattened, first landed batch per (event_id, sensor_name)."""
+def merge_sensor(bronze: DataFrame, clock: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Silver sensor readings: flattened, first landed batch per (event_id, sensor_name); `keep` as in `merge_pos`."""
     flat = flatten_readings(bronze, clock, keep=("landed_at",))
-    return first_batch_rows(flat, ["event_id", "sensor_name"]).select(*SILVER_SENSOR_COLUMNS)
+    return first_batch_rows(flat, ["event_id", "sensor_name"]).select(*SILVER_SENSOR_COLUMNS, *keep)
 
 
 def flatten_alerts(bronze: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tezgah.operators import approx, bronze, maintenance, models, marts, quality, reports, sales, sensors, silver, supply
-from tezgah.plans import publish
+from tezgah.operators import approx, bronze, costing, maintenance, models, marts, quality, reports, sales, sensors, silver, supply
+from tezgah.plans import margin, publish
 from tezgah.plans.storage import new_location, write_table
 from tezgah.plans.feeds import Feeds
 from tezgah.sources.landing import landing_manifest as _manifest
@@ -385,6 +385,35 @@ def refresh_daily_sales(spark: SparkSession, tables_dir: str, cut: str = "2024-0
     return publish.read_daily_sales(spark, path)
 
 
+def sensor_daily_rollup_incremental(spark: SparkSession, tables_dir: str, cut: str = "2024-05-01 00:00:00") -> DataFrame:
+    """Refresh the sensor mart for events landed after `cut`, rewriting only the event dates that new readings touch."""
+    silver_all = silver.merge_sensor(Feeds(spark, tables_dir).bronze_iot_parsed, keep=("landed_at",))
+    cut_ts = F.lit(cut).cast("timestamp_ntz")
+    path = new_location(spark, "sensor_pivot")
+    publish.write_sensor_days(marts.sensor_pivot(silver_all.where(F.col("landed_at") <= cut_ts)), path)
+    new_rows = silver_all.where(F.col("landed_at") > cut_ts)
+    publish.write_sensor_days(maintenance.touched_sensor_days(silver_all, new_rows), path)
+    return publish.read_sensor_days(spark, path)
+
+
+def refresh_gross_margin(spark: SparkSession, tables_dir: str, cut: str = "2024-05-01 00:00:00") -> DataFrame:
+    """Publish the margin mart as of `cut`, refresh it with all that landed later, and read it from the same place."""
+    f = Feeds(spark, tables_dir)
+    place = new_location(spark, "gross_margin_fact")
+    cut_ts = F.lit(cut).cast("timestamp_ntz")
+    sales = silver.merge_pos(f.bronze_pos, keep=("landed_at",))
+    orders = silver.merge_erp(f.bronze_erp, keep=("landed_at",))
+    for arrived in (F.col("landed_at") <= cut_ts, F.col("landed_at") > cut_ts):
+        margin.refresh(spark, place, sales.where(arrived), orders.where(arrived))
+    return margin.read(spark, place)
+
+
+def margin_at_delivery_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly margin per store and category at the cost of each product's latest delivery."""
+    f = Feeds(spark, tables_dir)
+    return costing.margin_at_delivery_cost(f.silver_pos, maintenance.upsert_erp_status(f.bronze_erp))
+
+
 # Approximate aggregates and samples -------------------------------------------
 
 def approx_distinct_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
