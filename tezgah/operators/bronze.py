@@ -46,7 +46,7 @@ def audit_clock(clock: Column | None = None) -> Column:
     return clock if clock is not None else F.current_timestamp().cast("timestamp_ntz")
 
 
-def _classify_pos(lines: DataFrame, tokens: Iterable[str]) -> DataFrame:
+def classify_pos(lines: DataFrame, tokens: Iterable[str]) -> DataFrame:
     """POS lines with their token-mapped fields, typed values and first failing reason."""
     tokens = list(tokens)
     lines = lines.where(F.col("file_name").startswith(FEED_PREFIXES["pos"]))
@@ -70,7 +70,7 @@ def load_pos_bronze(lines: DataFrame, clock: Column | None = None,
     Lines that are short or hold a field of the wrong form are left out; see
     `pos_rejected_lines`. Repeated lines stay repeated.
     """
-    c = _classify_pos(lines, null_tokens).where(F.col("__reason").isNull())
+    c = classify_pos(lines, null_tokens).where(F.col("__reason").isNull())
     return c.select(
         *[F.col(f"__typed_{f}").alias(f) for f in POS_FIELDS],
         audit_clock(clock).alias("load_timestamp"),
@@ -81,7 +81,7 @@ def load_pos_bronze(lines: DataFrame, clock: Column | None = None,
 
 def pos_rejected_lines(lines: DataFrame, null_tokens: Iterable[str] = POS_NULL_TOKENS) -> DataFrame:
     """Raw POS lines that the bronze load sets aside, with the first reason each fails."""
-    c = _classify_pos(lines, null_tokens).where(F.col("__reason").isNotNull())
+    c = classify_pos(lines, null_tokens).where(F.col("__reason").isNotNull())
     return c.select(*POS_FIELDS, "file_name",
                     F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
                     F.col("__reason").alias("reason"))

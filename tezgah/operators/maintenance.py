@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tezgah.operators.marts import daily_sales_fact, sensor_pivot
-from tezgah.operators.silver import SILVER_POS_COLUMNS, clean_pos
+from tezgah.operators.silver import NULL_KEY_SPREAD, SILVER_POS_COLUMNS, clean_pos
 from tezgah.settings import ERP_FIELDS
 
 DEDUPED_POS_COLUMNS: tuple[str, ...] = tuple(
@@ -122,6 +122,20 @@ def restore_column(damaged: DataFrame, good: DataFrame, key: str = "transaction_
     )
 
 
+def without_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """The same rows with customer_id set to NULL where it is one of `customers` (one row per id).
+
+    Rows without an id find no partner; a hash in the join key spreads them
+    over many tasks.
+    """
+    has_id = F.col("customer_id").isNotNull()
+    spread = F.when(has_id, F.lit(0)).otherwise(F.lit(1) + F.pmod(F.xxhash64("transaction_id", "file_name"), F.lit(NULL_KEY_SPREAD)).cast("int"))
+    left = rows.withColumn("__key", F.struct(F.coalesce("customer_id", F.lit("")).alias("id"), spread.alias("spread")))
+    right = customers.select(F.struct(F.col("customer_id").alias("id"), F.lit(0).alias("spread")).alias("__gone"))
+    kept = F.when(F.col("__gone").isNull(), F.col("customer_id")).alias("customer_id")
+    return left.join(right, F.col("__key") == F.col("__gone"), "left").select(*[kept if c == "customer_id" else c for c in rows.columns])
+
+
 def touched_daily_sales(silver_pos: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Daily sales rows of the report dates that `new_rows` touch, recomputed from all of silver.
 
@@ -143,15 +157,19 @@ def touched_sensor_days(silver_sensor: DataFrame, new_rows: DataFrame) -> DataFr
 
 
 def _sql():
-    from tezgah.operators.layer_sql import CLEAN_POS_SQL
+    from tezgah.operators.layer_sql import BRONZE_POS_SQL, CLEAN_POS_SQL, SILVER_POS_SQL
     rest = [c for c in DEDUPED_POS_COLUMNS if c not in ("transaction_id",)]
     dedupe = f"""
 SELECT {", ".join(DEDUPED_POS_COLUMNS)} FROM ({CLEAN_POS_SQL}) WHERE transaction_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at, file_name,
   quantity NULLS LAST, unit_price NULLS LAST, discount_pct NULLS LAST, total_amount NULLS LAST,
   {", ".join(f"{c} NULLS FIRST" for c in rest)}) = 1"""
-    return (dedupe,)
+    gone = "SELECT customer_id FROM b WHERE customer_id IS NOT NULL GROUP BY 1 HAVING max(transaction_date) < DATE '2024-04-01'"
+    anonymised = f"""
+WITH b AS ({BRONZE_POS_SQL})
+SELECT * REPLACE (CASE WHEN customer_id NOT IN ({gone}) THEN customer_id END AS customer_id) FROM ({SILVER_POS_SQL})"""
+    return dedupe, anonymised
 
 
-# Reference SQL (DuckDB) of the one-line-per-transaction table.
-(DEDUPE_POS_BY_KEY_SQL,) = _sql()
+# Reference SQL (DuckDB) of the one-line-per-transaction table, and of silver POS without customers inactive since April 2024.
+DEDUPE_POS_BY_KEY_SQL, ANONYMISED_POS_SQL = _sql()

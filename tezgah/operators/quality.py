@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tezgah.functions.clock import micros
 from tezgah.functions.text import category_key, store_key
-from tezgah.operators.bronze import _classify_pos
+from tezgah.operators.bronze import classify_pos
 from tezgah.settings import POS_FIELDS, POS_NULL_TOKENS
 
 
 def pos_file_reconciliation(pos_lines: DataFrame, silver_pos: DataFrame) -> DataFrame:
     """Per landed POS file: lines received, rejected, loaded to bronze, inserted into silver."""
-    classified = _classify_pos(pos_lines, POS_NULL_TOKENS)
+    classified = classify_pos(pos_lines, POS_NULL_TOKENS)
     per_file = classified.groupBy("file_name").agg(
         F.max("landed_at").cast("timestamp_ntz").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tezgah.functions.text import category_key, store_key
+from tezgah.operators.maintenance import status_rank
 from tezgah.settings import CANONICAL_ORDER_STATUSES, ERP_FIELDS
 
 
@@ -143,6 +144,26 @@ def inventory_position(current: DataFrame, deduped_pos: DataFrame) -> DataFrame:
                     (r - s).alias("net_units"))
 
 
+def erp_late_extract_report(bronze_erp: DataFrame) -> DataFrame:
+    """Per extract file, how many order versions landed after a newer version of their order.
+
+    How new a version is follows from its status. An order keeps only the
+    first landing time of each rank, which all its versions are compared with;
+    versions are never paired with each other.
+    """
+    ranks = (1, 2, 3)
+    rank = status_rank(F.col("order_status"))
+    versions = bronze_erp.groupBy("source_file", "order_id", "landed_at", rank.alias("rank")).agg(F.count("*").alias("n"))
+    first = versions.where(F.col("order_id").isNotNull() & (F.col("rank") > 0)).groupBy("order_id").agg(*[
+        F.min(F.when(F.col("rank") >= r, F.col("landed_at"))).alias(f"first_{r}") for r in ranks])
+    newer = F.coalesce(*[F.when(F.col("rank") < r, F.col(f"first_{r}")) for r in ranks])
+    late = F.coalesce(newer < F.col("landed_at"), F.lit(False))
+    return versions.join(first, "order_id", "left").groupBy("source_file").agg(
+        F.max("landed_at").alias("landed_at"), F.sum("n").alias("versions"),
+        F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_versions"),
+        F.count_distinct(F.when(late, F.col("order_id"))).alias("late_orders"))
+
+
 def _sql():
     from tezgah.operators.layer_sql import BRONZE_ERP_SQL as B
     current = f"""
@@ -207,3 +228,13 @@ SELECT check_name, failing_rows, (SELECT n FROM t) AS total_rows FROM (
 (CURRENT_ORDERS_SQL, ERP_ORDER_STATUS_HISTORY_SQL, SUPPLIER_DELIVERY_PERFORMANCE_SQL,
  SUPPLIER_FILL_RATE_SQL, OPEN_ORDERS_BACKLOG_SQL, SUPPLIER_COST_DRIFT_SQL,
  ERP_DATA_QUALITY_CHECKS_SQL) = _sql()
+
+_RANK = "CASE lower({}.order_status) WHEN 'delivered' THEN 3 WHEN 'cancelled' THEN 3 WHEN 'shipped' THEN 2 WHEN 'pending' THEN 1 ELSE 0 END"
+# Reference SQL (DuckDB) of late versions per extract file.
+ERP_LATE_EXTRACT_REPORT_SQL = f"""
+WITH o AS (SELECT row_number() OVER () AS n, * FROM erp_orders WHERE starts_with(source_file, 'erp/erp')),
+late AS (SELECT DISTINCT a.n FROM o a JOIN o b ON a.order_id = b.order_id AND b.landed_at < a.landed_at AND {_RANK.format("b")} > {_RANK.format("a")})
+SELECT source_file, max(landed_at) AS landed_at, count(*) AS versions, count(late.n) AS late_versions,
+  count(DISTINCT order_id) FILTER (late.n IS NOT NULL) AS late_orders
+FROM o LEFT JOIN late ON o.n = late.n GROUP BY ALL
+"""

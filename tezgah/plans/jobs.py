@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from tezgah.operators import approx, bronze, costing, maintenance, models, marts, quality, reports, sales, sensors, silver, supply
-from tezgah.plans import margin, publish
+from tezgah.operators import approx, bronze, costing, maintenance, models, marts, quality, reports, sales, sensors, silver, stores, supply
+from tezgah.plans import margin, publish, releases, repair
 from tezgah.plans.storage import new_location, write_table
 from tezgah.plans.feeds import Feeds
+from tezgah.functions.text import null_tokens_to_null
+from tezgah.settings import POS_NULL_TOKENS
 from tezgah.sources.landing import landing_manifest as _manifest
 
 
@@ -307,6 +309,11 @@ def erp_data_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return supply.erp_data_quality_checks(Feeds(spark, tables_dir).bronze_erp)
 
 
+def erp_late_extract_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order versions per extract file that landed after a newer one."""
+    return supply.erp_late_extract_report(Feeds(spark, tables_dir).bronze_erp)
+
+
 def inventory_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units received minus units sold per store and product."""
     f = Feeds(spark, tables_dir)
@@ -343,6 +350,12 @@ def store_attribute_conformance(spark: SparkSession, tables_dir: str) -> DataFra
     return quality.store_attribute_conformance(f.bronze_pos, f.bronze_erp, f.bronze_iot)
 
 
+def store_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One agreed name, city and region per store."""
+    f = Feeds(spark, tables_dir)
+    return stores.store_dimension(f.bronze_pos, f.bronze_erp, f.bronze_iot)
+
+
 def category_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category spellings per case-insensitive key."""
     f = Feeds(spark, tables_dir)
@@ -364,6 +377,27 @@ def resent_file_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.resent_file_detection(Feeds(spark, tables_dir).pos_lines)
 
 
+# Repairs -----------------------------------------------------------------------
+
+def repair_rejected_pos_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge rejected lines whose numbers or dates only use another notation; one row per rejected line."""
+    f = Feeds(spark, tables_dir)
+    place = new_location(spark, "pos")
+    releases.publish(spark, place, {"silver_pos": [f.silver_pos], "pos_rejected": [bronze.pos_rejected_lines(f.pos_lines)]})
+    typed = ("transaction_date", "quantity", "unit_price", "discount_pct", "total_amount", "loyalty_points")
+    id_ = null_tokens_to_null(F.col("rejected.transaction_id"), POS_NULL_TOKENS)
+    return repair.repair_rejected_lines(spark, place).select(
+        id_.alias("transaction_id"), "rejected.file_name", "rejected.landed_at", "rejected.reason", "outcome", *[f"line.{c}" for c in typed])
+
+
+def anonymise_inactive_customers(spark: SparkSession, tables_dir: str, inactive_since: str = "2024-04-01") -> DataFrame:
+    """Silver POS after the ids of customers who stopped buying were removed from bronze and silver."""
+    f = Feeds(spark, tables_dir)
+    place = new_location(spark, "pos")
+    releases.publish(spark, place, {"bronze_pos": [f.bronze_pos], "silver_pos": [f.silver_pos]})
+    return repair.anonymise_inactive(spark, place, inactive_since).read(spark, "silver_pos")
+
+
 # Incremental mart maintenance ------------------------------------------------
 
 def refresh_daily_sales(spark: SparkSession, tables_dir: str, cut: str = "2024-04-01 00:00:00") -> DataFrame:
