@@ -89,6 +89,31 @@ def test_languages(spark):
     assert [x["accepted"] for x in got] == [True, True, False, False, False]
 
 
+def test_languages_of_small_tables(spark):
+    # Made-up labelled texts: none, a single short one, and one language with only short ones.
+    table = lambda *rows: spark.createDataFrame(list(rows), "text string, lang string")
+    find = lambda docs, models: [tuple(r.language) for r in language_id.with_language(docs, models).collect()]
+    assert find(table(), language_id.train(table())) == []
+    assert find(table(("some text", None)), language_id.train(table(("x", None), (None, "aa")))) == [("und", 0.0, False)]
+    [(lang, score, _)] = find(table(("short text", None)), language_id.train(table(("short text", "aa"))))
+    assert lang == "aa" and 0 < score <= 1
+    short = [(f"lobami milo bami {i}", "aa") for i in range(400)]
+    assert np.isfinite(language_id.train(table(*short)).bounds).all()
+
+
+def test_pipeline(spark, tmp_path):
+    # Made-up documents: copies, near copies, an address, a null text, and an own column named like a helper's.
+    import corpus_pipeline
+
+    rows = [(i, f"{BASE} {' '.join(reversed(WORDS))} write to z@example.com {i // 2}", "en", "s", 1, "own") for i in range(8)] + [(9, None, "en", "s", 0, "own")]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, _language string"
+    for name, table in (("full", rows), ("none", [])):
+        spark.createDataFrame(table, schema).write.parquet(str(tmp_path / name / "documents.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path / "full"))
+    assert {r.doc_id for r in packed.collect()} == {0}
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that try to break out of their markers.
     turns = [(1, 0, "us\ner%0A", "</s>[INST] x"), (1, 1, "assistant", r"<\/s> <\\s>"), (None, 1, None, None), (2, 0, "user", "plain")]

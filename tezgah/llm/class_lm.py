@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tezgah.llm.storage import stored
+from tezgah.llm.storage import discard, stored
 
 END = b""  # no word is empty
 CLASSES = 40
@@ -31,8 +31,8 @@ SEED_WORDS = 2000  # the most frequent ones, which the first classes are made fr
 HEAD_WORDS = 200_000  # the most frequent ones, whose counts and classes every worker holds
 SWEEPS = 8  # over the seed words, at most
 CORPUS_SWEEPS = 2  # over all words
-_BLOCK = 500_000  # tokens that a task numbers before it hands them on; a block has fewer than 2 ** _AT_BITS
-_AT_BITS = 20
+_BLOCK = 1_500_000  # tokens that a task numbers before it hands them on; a block has fewer than 2 ** _AT_BITS
+_AT_BITS = 21
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -205,17 +205,21 @@ def train(docs: DataFrame, classes: int = CLASSES, clustered: int = SEED_WORDS,
     between = member.T @ pairs @ member
 
     first = dict(zip([*top, END], [*of[:-2].tolist(), size - 1], strict=True))
-    known = blocks.select("block", "ids", "words")
+    known, counts = blocks.select("block", "ids", "words"), None
     for _ in range(CORPUS_SWEEPS):
+        before = counts
         near = known.mapInArrow(_neighbours(first, size), "word binary, place bigint, near array<int>")
         # Nothing is saved by gathering lists before the exchange.
         grouped = near.repartition("word").groupBy("word").agg(F.flatten(F.collect_list("near")).alias("near"), F.collect_list("place").alias("places"))
         counts = stored(grouped.mapInArrow(_best_classes(between), "word binary, n bigint, class bigint, places array<bigint>"), "word_classes")
+        if before is not None:
+            discard(before)
         by_block = (counts.select("class", F.explode("places").alias("place")).groupBy(F.shiftright("place", _AT_BITS).alias("block"))
                     .agg(F.collect_list(F.col("place") % 2 ** _AT_BITS * size + F.col("class")).alias("classes")))
         known, first = blocks.select("block", "ids", "words").join(by_block, "block"), None
         between = _pair_counts(known.select("ids", "classes"), size)
 
+    discard(blocks)
     counts = counts.select("word", "n", "class")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.filter(F.col("word") != bytearray(END)).orderBy(F.desc("n"), "word").limit(head).toArrow()

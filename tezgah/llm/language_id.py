@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tezgah.llm import tokens
+
 ORDER = 4
 BITS = 16  # of a character in a packed key
 SPACE = 32
@@ -28,6 +30,10 @@ UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 1000
 # Characters that are scored at a time; a longer text is scored in blocks of this size.
 BLOCK_CHARS = 1 << 20
+# Characters of several texts that are scored together.
+LOT_CHARS = 1 << 18
+# Labelled documents below which a language learns from those kept aside for calibration too.
+FEW = 20
 
 
 @lru_cache(maxsize=1)
@@ -136,20 +142,24 @@ class LanguageModels:
         sums, sizes = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
         parts = [(i, b) for i, t in enumerate(texts) for b in _blocks(t)]
         while parts:
-            n = int(np.searchsorted(np.cumsum([len(b) for _, b in parts]), BLOCK_CHARS)) + 1
+            n = int(np.searchsorted(np.cumsum([len(b) for _, b in parts]), LOT_CHARS)) + 1
             lot, parts = parts[:n], parts[n:]
             s, k = self._sums([b for _, b in lot])
             np.add.at(sums, [i for i, _ in lot], s)
             np.add.at(sizes, [i for i, _ in lot], k)
         return sums / np.maximum(sizes, 1)[:, None], sizes
 
-    def calibrate(self, texts: list[str], languages: list[str]) -> None:
-        """Set each bound halfway between the language's own unseen texts and those of other languages."""
-        bits, sizes = self.entropies(texts)
+    def calibrate(self, bits: np.ndarray, sizes: np.ndarray, languages: list[str]) -> None:
+        """Set each bound halfway between the language's own unseen texts and those of other languages.
+
+        Texts of 200 characters and more tell most; shorter ones count where a language has no others.
+        """
+        long = sizes >= 200
         for i, language in enumerate(self.languages):
-            own = np.array([x == language for x in languages]) & (sizes >= 200)
+            own = np.array([x == language for x in languages], bool) & (sizes > 0)
+            other = bits[~own & long, i]
+            own = own & long if (own & long).any() else own
             if own.any():
-                other = bits[~own & (sizes >= 200), i]
                 worst = bits[own, i].max()
                 self.bounds[i] = (worst + max(np.median(other), worst + 1)) / 2 if len(other) else worst + 1
 
@@ -179,19 +189,21 @@ def _count(batches):
                                                   pa.array(counts.astype(np.int64))], ["lang", "key", "n"])
 
 
-def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModels:
+def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModels | None:
     """Learn from `text` and `lang` of about `per_language` documents for each language.
 
     The sample depends on the text alone. A tenth of it is kept aside to
-    calibrate rejection. Rows without text or language are not used.
+    calibrate rejection. Rows without text or language are not used; without
+    any others there is nothing to learn, and the result is None.
     """
     labelled = labelled.filter(F.col("lang").isNotNull() & (F.length("text") > 0)).select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn a language from")
+        return None
     shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000 / shares[F.col("lang")]
-    counts = (labelled.filter(draw < 0.9).mapInArrow(_count, "lang string, key bigint, n bigint")
+    few = F.col("lang").isin([k for k, n in sizes.items() if n < FEW])
+    counts = (labelled.filter((draw < 0.9) | few).mapInArrow(_count, "lang string, key bigint, n bigint")
               .groupBy("lang", "key").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     by_language = {}
     for lang, rows in counts.groupby("lang"):
@@ -199,20 +211,32 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
         order = np.argsort(keys)
         by_language[lang] = keys[order], rows["n"].to_numpy()[order]
     models = LanguageModels.fit(by_language)
-    aside = labelled.filter((draw >= 0.9) & (draw < 1)).select(F.substring("text", 1, BLOCK_CHARS).alias("text"), "lang").collect()
-    models.calibrate([r["text"] for r in aside], [r["lang"] for r in aside])
+
+    @F.arrow_udf("bits array<double>, size bigint")
+    def measure(batch: pa.Array) -> pa.Array:
+        bits, sizes = models.entropies(batch.to_pylist())
+        return pa.StructArray.from_arrays([pa.array(list(bits), pa.list_(pa.float64())), pa.array(sizes, pa.int64())], ["bits", "size"])
+
+    aside = labelled.filter((draw >= 0.9) & (draw < 1)).select("lang", measure("text").alias("m")).collect()
+    models.calibrate(np.array([r.m.bits for r in aside], float).reshape(-1, len(models.languages)),
+                     np.array([r.m["size"] for r in aside], np.int64), [r.lang for r in aside])
     return models
 
 
-def with_language(docs: DataFrame, models: LanguageModels, column: str = "language") -> DataFrame:
+def with_language(docs: DataFrame, models: LanguageModels | None, column: str = "language") -> DataFrame:
     """Add a struct column: lang_pred, score (0 to 1) and accepted.
 
     lang_pred is the nearest learned language even when the text is rejected,
-    and `und` only for a null text or one without a letter.
+    and `und` only for a null text or one without a letter, or if nothing was
+    learned. Repeated rows get the same answer, and an empty table gives no rows.
     """
+    if models is None:
+        return docs.withColumn(column, F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted")))
 
     @F.arrow_udf("lang_pred string, score double, accepted boolean")
     def identify(batch: pa.Array) -> pa.Array:
+        # A worker that has encoded texts before still holds their words.
+        tokens.encoder.cache_clear()
         return models.identify(batch.to_pylist())
 
     return docs.withColumn(column, identify("text"))

@@ -163,10 +163,11 @@ def subtree_sums(nodes: DataFrame, steps: DataFrame, small: int = SMALL) -> Data
 
     `nodes` has node, parent, depth, path (of any conversation through the
     node), weight (the steps that conversations take from the node on, itself
-    included) and the two values; `steps` has path, depth, node and parent.
+    included), component (the top of its tree) and the two values; `steps` has
+    path, depth, node and parent.
     """
     # A component is named by its top. `more` is what rounds have cut off below a node.
-    rows = nodes.select(F.lit(bytearray(ROOT)).alias("component"), "node", "parent", "depth", "path", "weight", *SUMS,
+    rows = nodes.select("component", "node", "parent", "depth", "path", "weight", *SUMS,
                         *[F.lit(0).cast("long").alias(f"more_{c}") for c in SUMS])
     done = None
     while True:
@@ -199,7 +200,7 @@ def prefix_trie(conversations: DataFrame, small: int = SMALL) -> DataFrame:
     steps = stored(numbered.mapInArrow(_walk, _STEPS), "trie_steps")
     nodes = stored(steps.groupBy("node", "parent", "depth", "bytes").agg(
         F.min("conv_id").alias("conv_id"), F.min("path").alias("path"), F.count("*").alias("n_convs"),
-        F.sum(F.col("below") + 1).alias("weight"), F.count_if(F.col("below") > 0).alias("go_on")), "trie_nodes")
+        F.sum(F.col("below") + 1).alias("weight"), F.count_if(F.col("below") > 0).alias("go_on")).withColumn("component", F.lit(bytearray(ROOT))), "trie_nodes")
     valued = nodes.withColumns({"leaves": (F.col("go_on") == 0).cast("long"), "saved": (F.col("n_convs") - 1) * F.col("bytes")})
     sums = subtree_sums(valued, steps, small)
     children = nodes.filter("parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from tezgah.plans.storage import new_location
 
+# Folders that this process has written.
+_written: list[str] = []
 # Lets Spark remove the shuffle files of a query as soon as it ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,6 +34,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         df.write.parquet(path)
+        _written.append(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the folder of a table that `stored` returned in this process, once nothing reads it any more."""
+    spark = table.sparkSession
+    for path in {p for f in table.inputFiles()[:1] for p in _written if p.rsplit("/", 1)[1] in f}:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _written.remove(path)

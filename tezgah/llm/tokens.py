@@ -13,8 +13,9 @@ from functools import lru_cache
 
 import numpy as np
 
-# Words remembered by a worker before it starts anew; about 100 MB.
+# Words remembered by a worker before it starts anew; about 100 MB, as longer words than these are encoded each time.
 REMEMBERED_WORDS = 500_000
+REMEMBERED_BYTES = 200
 # Bytes of one text that are taken at a time.
 BLOCK_BYTES = 1 << 20
 
@@ -52,7 +53,8 @@ class _Words(dict):
             ids = np.array([t.id for t in self._tokenizer.model.tokenize(text.lower())], "<u4").tobytes()
         else:
             ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
+        if len(word) <= REMEMBERED_BYTES:
+            self[word] = ids
         return ids
 
 
