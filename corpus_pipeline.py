@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tezgah.llm import exact_dedup, jaccard_join, language_id, packing, sanitise
 from tezgah.llm.jobs import WORD_TOKENIZER, tokenizer_file
@@ -20,7 +21,8 @@ from tezgah.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that no learned language explains, and those without a letter."""
     models = language_id.train(docs)
-    return language_id.with_language(docs, models, "_language").filter("_language.accepted").select(docs.columns)
+    found = language_id.with_language(docs.select(F.struct("*").alias("doc"), "text"), models)
+    return found.filter("language.accepted").select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
