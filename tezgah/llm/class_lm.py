@@ -31,8 +31,8 @@ SEED_WORDS = 2000  # the most frequent ones, which the first classes are made fr
 HEAD_WORDS = 200_000  # the most frequent ones, whose counts and classes every worker holds
 SWEEPS = 8  # over the seed words, at most
 CORPUS_SWEEPS = 2  # over all words
-_BLOCK = 1_500_000  # tokens that a task numbers before it hands them on; a block has fewer than 2 ** _AT_BITS
-_AT_BITS = 21
+_BLOCK = 1_000_000  # tokens that a task numbers before it hands them on; a block has fewer than 2 ** _AT_BITS
+_AT_BITS = 20
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -55,9 +55,19 @@ def _blocks(batches):
         yield _block(numbers, ids)
 
 
+def _pack(ids: np.ndarray, size: int) -> bytes:
+    """Numbers below `size` as all their lowest bytes, then all their second ones, and so on, which compresses well."""
+    return ids.view(np.uint8).reshape(-1, 4)[:, :(size.bit_length() + 7) // 8].T.tobytes()
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape((size.bit_length() + 7) // 8, -1)
+    return sum(p.astype(np.int64) << 8 * i for i, p in enumerate(planes))
+
+
 def _block(numbers: dict[bytes, int], ids: list[int]) -> pa.RecordBatch:
-    ids = np.array(ids, np.min_scalar_type(len(numbers)))
-    return pa.RecordBatch.from_arrays([pa.array([ids.tobytes()], pa.binary()), pa.array([list(numbers)], pa.list_(pa.binary())),
+    ids = np.array(ids, "<u4")
+    return pa.RecordBatch.from_arrays([pa.array([_pack(ids, len(numbers))], pa.binary()), pa.array([list(numbers)], pa.list_(pa.binary())),
                                        pa.array([np.bincount(ids[1:], minlength=len(numbers))], pa.list_(pa.int64()))], ["ids", "words", "n"])
 
 
@@ -70,7 +80,7 @@ def _numbered(batch: pa.RecordBatch, first: dict[bytes, int] | None, size: int):
             at, classes = np.divmod(batch["classes"][i].values.to_numpy(), size)
             of = np.empty(len(at), np.int64)
             of[at] = classes
-        yield np.frombuffer(ids, np.min_scalar_type(len(of))).astype(np.int64), of
+        yield _unpack(ids, len(of)), of
 
 
 def _pair_counts(blocks: DataFrame, size: int, first: dict[bytes, int] | None = None) -> np.ndarray:
