@@ -13,8 +13,8 @@ from functools import lru_cache
 
 import numpy as np
 
-# Words remembered by a worker before it starts anew; about 100 MB, as longer words than these are encoded each time.
-REMEMBERED_WORDS = 500_000
+# Words remembered by a worker before it starts anew; about 50 MB, as longer words than these are encoded each time.
+REMEMBERED_WORDS = 250_000
 REMEMBERED_BYTES = 200
 # Bytes of one text that are taken at a time.
 BLOCK_BYTES = 1 << 20
