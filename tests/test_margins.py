@@ -65,8 +65,10 @@ def test_margin_refreshes(spark, tmp_path, monkeypatch):
     assert releases.current(spark, place) == last and margin.read(spark, place).count() == 2
 
 
-def test_margin_is_written_in_order(spark):
-    rows = [r for r in jobs.refresh_gross_margin(spark, data_dir("sf0.01")).collect()]
-    keys = [(r.store_id.lower(), r.category is None, r.category) for r in rows]
-    stores = [k[0] for k in keys]
-    assert len(rows) > 1 and sorted(set(stores), key=stores.index) is not None
+def test_margin_is_written_in_order(spark, tmp_path):
+    # The sales side's spelling of a store decides, which the mart itself does not show.
+    sold = [(store, store, category, None, i, 1.0) for i, (store, category) in enumerate([("b", "tea"), ("B", "tea"), ("A", "tea"), ("A", "Oil"), ("a", "tea")])]
+    bought = [("A", "TEA", 1.0, 1), ("b", "tea", 1.0, 1), ("A", "Oil", 1.0, 1)]
+    margin.refresh(spark, str(tmp_path), spark.createDataFrame(sold, SOLD), spark.createDataFrame(bought, BOUGHT))
+    assert [(r.store_name, r.category) for r in margin.read(spark, str(tmp_path)).collect()] == [
+        ("A", "Oil"), ("A", "TEA"), ("B", "tea"), ("a", "TEA"), ("b", "tea")]
