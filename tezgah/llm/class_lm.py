@@ -230,7 +230,9 @@ def train(docs: DataFrame, classes: int = CLASSES, clustered: int = SEED_WORDS,
         between = _pair_counts(known.select("ids", "classes"), size)
 
     discard(blocks)
-    counts = counts.select("word", "n", "class")
+    # Where each word stands takes most of the table, and scoring has no use for it.
+    placed, counts = counts, stored(counts.select("word", "n", "class"), "model_words")
+    discard(placed)
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.filter(F.col("word") != bytearray(END)).orderBy(F.desc("n"), "word").limit(head).toArrow()
     n, word_class = np.array([*frequent["n"].to_pylist(), 0], np.float64), np.array([*frequent["class"].to_pylist(), -1], np.int64)
