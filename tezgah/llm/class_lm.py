@@ -215,21 +215,23 @@ def train(docs: DataFrame, classes: int = CLASSES, clustered: int = SEED_WORDS,
     between = member.T @ pairs @ member
 
     first = dict(zip([*top, END], [*of[:-2].tolist(), size - 1], strict=True))
-    known, counts = blocks.select("block", "ids", "words"), None
-    for _ in range(CORPUS_SWEEPS):
-        before = counts
+    known = blocks.select("block", "ids", "words")
+    for sweep in range(1, CORPUS_SWEEPS + 1):
         near = known.mapInArrow(_neighbours(first, size), "word binary, place bigint, near array<int>")
         # Nothing is saved by gathering lists before the exchange.
         grouped = near.repartition("word").groupBy("word").agg(F.flatten(F.collect_list("near")).alias("near"), F.collect_list("place").alias("places"))
         counts = stored(grouped.mapInArrow(_best_classes(between), "word binary, n bigint, class bigint, places array<bigint>"), "word_classes")
-        if before is not None:
-            discard(before)
         by_block = (counts.select("class", F.explode("places").alias("place")).groupBy(F.shiftright("place", _AT_BITS).alias("block"))
                     .agg(F.collect_list(F.col("place") % 2 ** _AT_BITS * size + F.col("class")).alias("classes")))
-        known, first = blocks.select("block", "ids", "words").join(by_block, "block"), None
+        # The blocks with their classes take the place of those before, so the next sweep needs neither them nor this join.
+        needed = ["block", "ids"] if sweep == CORPUS_SWEEPS else ["block", "ids", "words"]
+        before, known, first = known, stored(known.select(*needed).join(by_block, "block"), "classed_blocks"), None
+        discard(before)
+        if sweep < CORPUS_SWEEPS:
+            discard(counts)
         between = _pair_counts(known.select("ids", "classes"), size)
 
-    discard(blocks)
+    discard(known)
     # Where each word stands takes most of the table, and scoring has no use for it.
     placed, counts = counts, stored(counts.select("word", "n", "class"), "model_words")
     discard(placed)
