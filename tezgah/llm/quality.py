@@ -26,7 +26,7 @@ _SEPARATORS = re.compile("[|»·•›]|>(?= )".encode())
 _BOILERPLATE = re.compile(
     rb"all rights reserved|terms of (use|service)|privacy policy|use cookies|accept cookies|enable javascript"
     rb"|javascript is disabled|skip to (main )?content|sign up for our|subscribe to our|click here to|licensed under"
-    rb"|released under the .*licen[sc]e|lorem ipsum")
+    rb"|released under the .{0,80}?licen[sc]e|lorem ipsum")
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,7 @@ class Rules:
     max_symbol_share: float = 0.10  # of a line's characters
     max_separators_per_word: float = 0.25
     max_marks_per_word: float = 0.5  # exclamation and question marks
+    max_phrases_per_word: float = 0.01  # of boilerplate; a long text may mention one in passing
     max_lost_share: float = 0.40  # of a document's words, on removed lines
 
 
@@ -51,7 +52,7 @@ def line_fault(line: bytes, n_words: int, rules: Rules) -> str | None:
         return "symbols"
     if line.count(b"!") + line.count(b"?") > max(3, rules.max_marks_per_word * n_words):
         return "punctuation"
-    if size < 400 and _BOILERPLATE.search(line.lower()):
+    if sum(1 for _ in _BOILERPLATE.finditer(line.lower())) > rules.max_phrases_per_word * n_words:
         return "boilerplate"
     return None
 
