@@ -78,6 +78,14 @@ def test_quality_counts(docs):
     assert quality.judge(f"{BASE}\n{menu}".encode(), quality.Rules())[6:] == (True, 1, BASE.encode())
 
 
+def test_notices_are_judged_by_their_words_at_any_length():
+    # Made-up notices: one of over 500 bytes, and an article that mentions the phrase in passing.
+    fault = lambda line: quality.line_fault(line.encode(), len(line.split()), quality.Rules())
+    notice = "All rights reserved. " + "No part of this publication may be reproduced " * 11
+    assert len(notice) > 500 and fault(notice) == "boilerplate"
+    assert fault("The lawyer explained what all rights reserved means. " + "Then the talk went on to other matters " * 40) is None
+
+
 def test_languages(spark):
     # Made-up labelled texts in two alphabets' worth of syllables.
     rng = np.random.default_rng(0)
@@ -218,3 +226,30 @@ def test_segmentations_of_odd_characters_decode_to_the_text():
         ways = sampled_pieces.sample(lattices, text, 3, np.random.default_rng(1))
         assert len({tuple(ids) for ids, *_ in ways}) == len(ways)
         assert all(lattices.processor.decode(ids.tolist()) == text for ids, *_ in ways)
+
+
+def test_pieces_span_any_place_of_a_long_word():
+    lattices = sampled_pieces.Lattices(PIECES, 1.0)
+    piece = lattices.processor.piece_to_id("formation")
+    for before in (19, 60, 3000):
+        ways = sampled_pieces.sample(lattices, "q" * before + "formation", 20, np.random.default_rng(2))
+        assert any(piece in ids for ids, *_ in ways)
+        assert all(math.isfinite(p) and lattices.processor.decode(ids.tolist()) == "q" * before + "formation" for ids, p, _ in ways)
+
+
+def test_long_and_short_lattices_have_the_same_odds(monkeypatch):
+    short, long = (sampled_pieces.Lattices(PIECES, 1.0) for _ in range(2))
+    chunks = [" internationalisation", "x" * 20, "漢字🙂"]
+    short.add(chunks)
+    monkeypatch.setattr(sampled_pieces, "LONG_CHUNK", 0)
+    long.add(chunks)
+    assert all(np.allclose(a[:short.edges], b[:short.edges], rtol=0, atol=1e-8) for a, b in zip(short.arrays[:3], long.arrays[:3], strict=True))
+
+
+def test_segmentations_of_a_table_decode_to_its_texts(spark, docs, tmp_path):
+    from tezgah.llm import jobs
+
+    docs.filter("doc_id != 9").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.sampled_segmentations(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == {i for i in range(len(TEXTS)) if i != 9}
+    assert all(r.decodes and len(r.ids) == 4 * r.n_pieces for r in rows)

@@ -73,13 +73,14 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two distinct sampled segmentations of every document, as piece counts and checksums."""
+    """Two distinct sampled segmentations of every document: their pieces, and whether these decode to the text."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     sampled = sampled_pieces.with_samples(docs, tokenizer_file(PIECE_MODEL))
     # Each document has a sample. The outer form spares a filter on empty lists, which would draw all samples twice.
-    return sampled.select("doc_id", F.posexplode_outer("samples").alias("sample", "s")).select(
+    return sampled.select("doc_id", "text", F.posexplode_outer("samples").alias("sample", "s")).select(
         "doc_id", "sample", (F.octet_length("s.ids") / 4).cast("long").alias("n_pieces"), F.crc32("s.ids").alias("ids_crc32"),
-        "s.log_prob", "s.inclusion")
+        "s.log_prob", "s.inclusion", "s.ids",
+        (sampled_pieces.decoded("s.ids", tokenizer_file(PIECE_MODEL)) == F.coalesce("text", F.lit(""))).alias("decodes"))
 
 
 def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
