@@ -29,13 +29,17 @@ def store_hourly_sales(silver_pos: DataFrame) -> DataFrame:
 
 
 def top_products_by_store(silver_pos: DataFrame, k: int = 10) -> DataFrame:
-    """The k best-selling products of each store by revenue (ties by product_sku)."""
+    """The k best-selling products of each store by revenue (ties by product_sku).
+
+    Ranks follow an exact decimal sum, since a sum of floats depends on the order of the rows.
+    """
     rows = _with_store_key(silver_pos).where(
         F.col("store_key").isNotNull() & F.col("product_sku").isNotNull()
         & F.col("total_amount").isNotNull())
     per_product = rows.groupBy("store_key", "product_sku").agg(
-        F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units"))
-    w = Window.partitionBy("store_key").orderBy(F.col("revenue").desc(), F.col("product_sku").asc())
+        F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units"),
+        F.sum(F.col("total_amount").cast("decimal(24,6)")).alias("exact"))
+    w = Window.partitionBy("store_key").orderBy(F.col("exact").desc(), F.col("product_sku").asc())
     ranked = per_product.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select(
         "store_key", F.col("rank").cast("int").alias("rank"), "product_sku", "revenue", "units")
