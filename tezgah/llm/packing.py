@@ -21,7 +21,8 @@ def token_ids(text: str | Column, tokenizer: str) -> Column:
     @F.arrow_udf("binary")
     def ids(batch: pa.Array) -> pa.Array:
         enc = encoder(tokenizer)
-        return pa.array([enc.encode(t) for t in batch.cast(pa.large_binary()).to_pylist()], pa.binary())
+        # One text at a time is copied out of the batch.
+        return pa.array((enc.encode(t.as_py()) for t in batch.cast(pa.large_binary())), pa.binary(), size=len(batch))
 
     return ids(text)
 
