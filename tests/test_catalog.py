@@ -48,3 +48,13 @@ def test_publish_layers_counts_match_the_jobs_and_marts_match_sql(spark):
     assert os.path.isdir(os.path.join(root, "t3_marts.db"))
     assert_same(spark.table("t3_marts.daily_sales_fact"), duck(d), marts.DAILY_SALES_FACT_SQL, drop=("date_update",))
     assert_same(spark.table("t3_marts.gross_margin_fact"), duck(d), marts.GROSS_MARGIN_FACT_SQL)
+
+
+def test_publishing_again_leaves_existing_databases_alone(spark):
+    before = catalog.unused_prefix(spark)
+    dbs = catalog.ensure_databases(spark, _root(), before)
+    catalog.replace_table(spark.createDataFrame([(1,)], "a int"), f"{dbs['bronze']}.pos_raw")
+    published = jobs.publish_layers(spark, data_dir("sf0.001"), root=_root()).collect()
+    names = {r.table_name for r in published}
+    assert f"{dbs['bronze']}.pos_raw" not in names and any(n.endswith("raw.pos_raw") for n in names)
+    assert [tuple(r) for r in spark.table(f"{dbs['bronze']}.pos_raw").collect()] == [(1,)]

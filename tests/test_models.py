@@ -152,3 +152,12 @@ def test_footfall_forecast_of_registered_query_starts_after_last_reading(spark):
     last = models.hourly_footfall(jobs.merge_sensor_silver(spark, d)).agg(F.max("hour_ts")).first()[0]
     first = fc.agg(F.min("forecast_hour")).first()[0]
     assert first == dt.datetime.combine(last.date() + dt.timedelta(days=1), dt.time())
+
+
+def test_hourly_footfall_adds_up_all_readings_of_a_store(spark):
+    # Made-up readings for this test: two doors of one store, spelled in two ways, and a reading without a value.
+    rows = [("S1", "footfall", 5.0, dt.datetime(2024, 1, 1, 9, 5)), ("s1 ", "footfall", 7.0, dt.datetime(2024, 1, 1, 9, 50)),
+            ("S1", "footfall", None, dt.datetime(2024, 1, 1, 9, 55)), ("S1", "humidity", 40.0, dt.datetime(2024, 1, 1, 9, 0)),
+            ("S1", "footfall", 2.0, dt.datetime(2024, 1, 1, 10, 0))]
+    df = spark.createDataFrame(rows, "store_id string, sensor_name string, sensor_value double, event_ts timestamp_ntz")
+    assert sorted((r.hour_ts.hour, r.footfall) for r in models.hourly_footfall(df).collect()) == [(9, 12.0), (10, 2.0)]

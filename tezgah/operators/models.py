@@ -66,8 +66,13 @@ def late_delivery_scores(current_orders: DataFrame, test_from: str = "2024-06-01
 
     Returns one row per held-out order: order_id, is_late (the label) and p_late.
     """
+    return score_delivered_orders(delivered_orders(current_orders), test_from)
+
+
+def score_delivered_orders(delivered: DataFrame, test_from: str = "2024-06-01") -> DataFrame:
+    """`late_delivery_scores` of prepared orders. Fitting reads them many times, so pass a written table."""
     cut = F.lit(test_from).cast("timestamp_ntz")
-    orders = _with_missing_flags(delivered_orders(current_orders))
+    orders = _with_missing_flags(delivered)
     train = orders.where(F.col("order_date") < cut)
     test = orders.where(~(F.col("order_date") < cut) | F.col("order_date").isNull())
     model = late_delivery_pipeline().fit(train)
@@ -156,13 +161,13 @@ def demand_forecast(silver_pos: DataFrame, horizon_days: int = 14, level_days: i
 
 
 def hourly_footfall(silver_sensor: DataFrame) -> DataFrame:
-    """Mean footfall reading per store key and hour (hours with readings only)."""
+    """Visitors counted per store key and hour, over all sensors (hours with readings only)."""
     rows = silver_sensor.where((F.col("sensor_name") == F.lit("footfall")) & F.col("sensor_value").isNotNull()
                                & F.col("event_ts").isNotNull())
     rows = rows.select(store_key(F.col("store_id")).alias("store_key"),
                        F.date_trunc("hour", F.col("event_ts")).alias("hour_ts"), "sensor_value")
     rows = rows.where(F.col("store_key").isNotNull())
-    return rows.groupBy("store_key", "hour_ts").agg(F.avg("sensor_value").alias("footfall"))
+    return rows.groupBy("store_key", "hour_ts").agg(F.sum("sensor_value").alias("footfall"))
 
 
 def footfall_forecast(silver_sensor: DataFrame, horizon_days: int = 7, shrink: float = 3.0,

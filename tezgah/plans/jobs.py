@@ -480,12 +480,14 @@ def sampled_pos_audit(spark: SparkSession, tables_dir: str, fraction: float = 0.
 
 def late_delivery_model(spark: SparkSession, tables_dir: str, test_from: str = "2024-06-01") -> DataFrame:
     """Late-arrival chance of delivered orders placed from `test_from`, learned from earlier orders."""
-    return models.late_delivery_scores(current_orders(spark, tables_dir), test_from)
+    # Fitting reads its input many times, so that is written once.
+    orders = _published(models.delivered_orders(current_orders(spark, tables_dir)), "delivered_orders")
+    return models.score_delivered_orders(orders, test_from)
 
 
 def customer_segments_kmeans(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Behavioural segment of each loyalty customer."""
-    return models.customer_segments(customer_rfm(spark, tables_dir), k)
+    return models.customer_segments(_published(customer_rfm(spark, tables_dir), "customer_rfm"), k)
 
 
 def demand_forecast_store_category(spark: SparkSession, tables_dir: str, horizon_days: int = 14) -> DataFrame:
@@ -501,7 +503,7 @@ def footfall_forecast(spark: SparkSession, tables_dir: str, horizon_days: int =
 # Catalog publishing --------------------------------------------------------------
 
 def publish_layers(spark: SparkSession, tables_dir: str, root: str | None = None,
-                   prefix: str = "") -> DataFrame:
+                   prefix: str | None = None) -> DataFrame:
     """Publish bronze, silver and gold as catalog tables, one database per layer; return their row counts.
 
     Bronze and silver tables are replaced in full; the daily sales mart is
@@ -509,12 +511,14 @@ def publish_layers(spark: SparkSession, tables_dir: str, root: str | None = None
     insert sorted by report date; the other marts are created from their
     queries; the flattened readings are published as the session view
     `sensor_iot`. `root` is the folder holding the databases (by default a
-    new location under the session's shared folder).
+    new location under the session's shared folder). `prefix` starts the
+    databases' names; unless it is given, existing databases stay as they
+    are and new ones are made beside them.
     """
     from tezgah.plans import catalog
 
     root = root or new_location(spark, "warehouse")
-    db = catalog.ensure_databases(spark, root, prefix)
+    db = catalog.ensure_databases(spark, root, catalog.unused_prefix(spark) if prefix is None else prefix)
     f = Feeds(spark, tables_dir)
     names = {
         ("bronze", "pos_raw"): f.bronze_pos,
