@@ -49,3 +49,10 @@ def test_null_keys_spread_over_partitions(spark):
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_keys_are_not_broadcast(spark):
+    """Estimated sizes may be far too small, so even a tiny merge joins sorted sides."""
+    df = spark.createDataFrame(ROWS, "k string, k2 string, v int, landed_at timestamp_ntz")
+    plan = first_batch_rows(df, ["k", "k2"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
