@@ -161,3 +161,10 @@ def test_hourly_footfall_adds_up_all_readings_of_a_store(spark):
             ("S1", "footfall", 2.0, dt.datetime(2024, 1, 1, 10, 0))]
     df = spark.createDataFrame(rows, "store_id string, sensor_name string, sensor_value double, event_ts timestamp_ntz")
     assert sorted((r.hour_ts.hour, r.footfall) for r in models.hourly_footfall(df).collect()) == [(9, 12.0), (10, 2.0)]
+
+
+@pytest.mark.parametrize("job, table", [("footfall_forecast", "hourly_footfall")])
+def test_forecasts_read_their_summed_history(spark, job, table):
+    """A forecast reads its input several times; the feeds behind it are read only once, to write that input."""
+    files = getattr(jobs, job)(spark, data_dir("sf0.001")).inputFiles()
+    assert files and all(f"/{table}/" in f for f in files)

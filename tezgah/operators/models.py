@@ -123,6 +123,12 @@ def daily_units(silver_pos: DataFrame) -> DataFrame:
 
 def demand_forecast(silver_pos: DataFrame, horizon_days: int = 14, level_days: int = 28,
                     history_end: str | None = None) -> DataFrame:
+    """`forecast_units` of silver point-of-sale lines."""
+    return forecast_units(daily_units(silver_pos), horizon_days, level_days, history_end)
+
+
+def forecast_units(daily: DataFrame, horizon_days: int = 14, level_days: int = 28,
+                   history_end: str | None = None) -> DataFrame:
     """Daily units forecast per store and category for the `horizon_days` after the history ends.
 
     forecast = recent level x weekday factor. The level is the mean daily
@@ -130,9 +136,9 @@ def demand_forecast(silver_pos: DataFrame, horizon_days: int = 14, level_days: i
     The weekday factor is the series' mean units on that weekday over the
     whole history divided by its mean over all days, with every calendar
     day of the history counted. History ends at `history_end` (a date) or
-    at the last sale day; later lines are ignored.
+    at the last sale day; later lines are ignored. `daily`, from `daily_units`,
+    is read several times, so pass a written table.
     """
-    daily = daily_units(silver_pos)
     if history_end is not None:
         daily = daily.where(F.col("transaction_date") <= F.lit(history_end).cast("date"))
     span = daily.select(F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last"))
@@ -172,6 +178,12 @@ def hourly_footfall(silver_sensor: DataFrame) -> DataFrame:
 
 def footfall_forecast(silver_sensor: DataFrame, horizon_days: int = 7, shrink: float = 3.0,
                       history_end: str | None = None) -> DataFrame:
+    """`forecast_visitors` of silver sensor readings."""
+    return forecast_visitors(hourly_footfall(silver_sensor), horizon_days, shrink, history_end)
+
+
+def forecast_visitors(hourly: DataFrame, horizon_days: int = 7, shrink: float = 3.0,
+                      history_end: str | None = None) -> DataFrame:
     """Hourly footfall forecast per store for the `horizon_days` days after the history ends.
 
     Each forecast hour takes the store's mean hourly footfall for that
@@ -179,8 +191,8 @@ def footfall_forecast(silver_sensor: DataFrame, horizon_days: int = 7, shrink: f
     day by `shrink` pseudo-observations, so rarely observed slots borrow
     from the daily pattern. Hours the store has never reported forecast 0.
     History ends at the end of day `history_end` or of the last reading's day.
+    `hourly`, from `hourly_footfall`, is read several times, so pass a written table.
     """
-    hourly = hourly_footfall(silver_sensor)
     if history_end is not None:
         hourly = hourly.where(F.col("hour_ts") < F.date_add(F.lit(history_end).cast("date"), 1).cast("timestamp_ntz"))
     last_day = (F.lit(history_end).cast("date") if history_end is not None
