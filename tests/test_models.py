@@ -163,7 +163,7 @@ def test_hourly_footfall_adds_up_all_readings_of_a_store(spark):
     assert sorted((r.hour_ts.hour, r.footfall) for r in models.hourly_footfall(df).collect()) == [(9, 12.0), (10, 2.0)]
 
 
-@pytest.mark.parametrize("job, table", [("footfall_forecast", "hourly_footfall")])
+@pytest.mark.parametrize("job, table", [("demand_forecast_store_category", "daily_units"), ("footfall_forecast", "hourly_footfall")])
 def test_forecasts_read_their_summed_history(spark, job, table):
     """A forecast reads its input several times; the feeds behind it are read only once, to write that input."""
     files = getattr(jobs, job)(spark, data_dir("sf0.001")).inputFiles()
