@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from datetime import datetime
 from pathlib import Path
 
@@ -15,7 +16,8 @@ from tezgah.operators.marts import daily_sales_fact
 from tezgah.operators.silver import merge_pos
 from tezgah.settings import POS_FIELDS
 from tezgah.sources.files import read_iot_json
-from tezgah.streaming.common import read_batches
+from tezgah.streaming.common import few_listing_tasks, read_batches
+from tezgah.streaming.common import run as run_stream
 from tezgah.streaming.ingest import ingest_pos
 from tezgah.streaming.merge import merge_pos_stream
 
@@ -96,3 +98,18 @@ def test_text_after_an_event_is_rejected(spark):
     events = spark.createDataFrame([('{"event_id":"a"} trailing',), ('{"event_id":"b"}\n',)], "event_json string")
     events = events.withColumn("source_file", F.lit("Iot/iot_1.json")).withColumn("landed_at", F.lit(datetime(2024, 1, 3)))
     assert [r.event_id for r in load_iot_bronze(events).collect()] == ["b"]
+
+
+def test_new_files_are_looked_up_in_few_tasks(spark, scratch_dir):
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    spark.range(100).repartition(100).write.parquet(f"{folder}/in")
+    stream = spark.readStream.schema("id long").parquet(f"{folder}/in")
+
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    with few_listing_tasks(spark):
+        query = run_stream(stream, lambda batch, batch_id: batch.count(), f"{folder}/checkpoint")
+        query.awaitTermination()
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= 2 * spark.sparkContext.defaultParallelism
