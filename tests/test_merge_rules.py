@@ -56,3 +56,9 @@ def test_keys_are_not_broadcast(spark):
     df = spark.createDataFrame(ROWS, "k string, k2 string, v int, landed_at timestamp_ntz")
     plan = first_batch_rows(df, ["k", "k2"])._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_columns_that_nobody_asks_for_are_not_computed(spark):
+    rows = spark.range(9).selectExpr("cast(id AS string) AS k", "id % 2 AS file", "id * 7 AS unused", "timestamp_ntz'2024-07-01 00:00:00' AS landed_at")
+    plan = first_batch_rows(rows, ["k"], spread_by=("file",)).select("k")._jdf.queryExecution().executedPlan().toString()
+    assert "unused" not in plan

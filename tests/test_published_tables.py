@@ -60,3 +60,11 @@ def test_inventory_is_received_minus_sold(spark):
     orders = orders.withColumn("actual_delivery", F.lit(date(2024, 1, 1)))
     sold = spark.createDataFrame([("S1", "tea", 4), ("s1", "tea", 1), ("S1", "nut", 2), (None, "tea", 9)], "store_id string, product_sku string, quantity long")
     assert {tuple(r) for r in inventory_position(orders, sold).collect()} == {("S1", "tea", 15, 5, 10), ("S1", "oil", 3, 0, 3), ("S1", "nut", 0, 2, -2)}
+
+
+def test_refreshing_daily_sales_merges_the_feed_once(spark, monkeypatch):
+    written, write = [], publish.write_daily_sales
+    monkeypatch.setattr(publish, "write_daily_sales", lambda df, path, refresh=False: (written.append(df), write(df, path, refresh)))
+    jobs.refresh_daily_sales(spark, data_dir("sf0.001"))
+    assert len(written) == 2
+    assert not [f for df in written for f in df.inputFiles() if "pos_records" in f]
