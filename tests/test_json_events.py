@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tezgah.operators.bronze import iot_rejected_events, load_iot_bronze
-from tezgah.operators.silver import flatten_readings
+from tezgah.operators.silver import flatten_alerts, flatten_readings, merge_sensor
 
 
 def landed(spark, *texts):
@@ -37,3 +37,23 @@ def test_repeated_keys_are_flattened_from_text_too(spark):
     text = '{"event_id":"a","event_id":"b","readings":[{"sensor":"temp_c","value":"3"}]}'
     bronze = load_iot_bronze(landed(spark, text))
     assert [(r.event_id, r.sensor_value) for r in flatten_readings(bronze).collect()] == [("b", 3.0)]
+
+
+def test_readings_and_metadata_of_other_forms(spark):
+    # Made-up events: readings that are no objects, metadata that is none, numbers in quotes, nested values.
+    texts = ['{"event_id":"a","metadata":5,"readings":[3,null,{"sensor":"s","value":"1e1","unit":{"x":1}}],"alerts":[{"type":7}]}',
+             '{"event_id":"b","metadata":{"firmware":2.5,"battery_pct":"70.5","store_floor":[1]},"readings":[{"value":"x"}]}',
+             '{"event_id":"c","readings":{"sensor":"s"},"alerts":null}', '{"event_id":"d","readings":[]}']
+    for keep_payload in (False, True):
+        bronze = load_iot_bronze(landed(spark, *texts), keep_payload=keep_payload)
+        rows = [(r.event_id, r.firmware, r.battery_pct, r.store_floor, r.sensor_name, r.sensor_value, r.sensor_unit)
+                for r in flatten_readings(bronze).collect()]
+        assert sorted(rows, key=str) == sorted([("a", None, None, None, None, None, None)] * 2 + [
+            ("a", None, None, None, "s", 10.0, '{"x":1}'), ("b", "2.5", 71, None, None, None, None)], key=str)
+        assert [(r.event_id, r.alert_id, r.alert_type) for r in flatten_alerts(bronze).collect()] == [("a", None, "7")]
+
+
+def test_merge_encodes_no_reading_anew_and_broadcasts_no_keys(spark):
+    events = load_iot_bronze(landed(spark, '{"event_id":"a","readings":[{"sensor":"s","value":1}]}'), keep_payload=True)
+    plan = merge_sensor(events)._jdf.queryExecution().executedPlan().toString()
+    assert "VariantType" not in plan and "BroadcastHashJoin" not in plan

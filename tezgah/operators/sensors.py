@@ -66,11 +66,11 @@ def device_last_seen(bronze_iot: DataFrame, silent_after_hours: float = 24.0) ->
 
 
 def _battery(bronze_iot: DataFrame) -> DataFrame:
-    v = event_payload(bronze_iot)
+    v, root = event_payload(bronze_iot)
     with repeated_keys(bronze_iot.sparkSession):
         return bronze_iot.select("device_id", "event_ts", "store_id",
-                                 round_half_away(field_number(v, "$.metadata.battery_pct")).alias("battery"),
-                                 field_text(v, "$.metadata.firmware").alias("firmware"))
+                                 round_half_away(field_number(v, f"{root}.metadata.battery_pct")).alias("battery"),
+                                 field_text(v, f"{root}.metadata.firmware").alias("firmware"))
 
 
 def device_battery_status(bronze_iot: DataFrame, low_below: int = 20) -> DataFrame:
