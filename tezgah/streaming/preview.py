@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tezgah.plans.storage import new_location
+from tezgah.plans.storage import new_location, write_table
 from tezgah.streaming.common import read_batch_stream, read_batches, run, table_exists, write_batch
 from tezgah.streaming.merge import Merge, known_keys, rows_to_insert
 
@@ -37,7 +37,11 @@ def preview_merge(spark: SparkSession, merge: Merge, bronze_table: str, silver_t
     """
     pending = pending_rows(spark, merge, bronze_table, checkpoint)
     path = "file_name" if "file_name" in pending.columns else "source_file"
-    prepared = merge.prepare(pending)
+    # The candidates are read several times, so what counts of them is prepared and written once.
+    candidates_at = new_location(spark, "preview_candidates")
+    prepared = merge.prepare(pending).select(*merge.keys, "landed_at", path)
+    write_table(prepared, candidates_at)
+    prepared = spark.read.schema(prepared.schema).parquet(candidates_at)
     fresh = rows_to_insert(merge, prepared, known_keys(spark, merge, silver_table, prepared))
     zero = F.lit(0).cast("long")
     waiting = pending.groupBy(F.col(path).alias("source_file")).agg(F.max("landed_at").alias("landed_at"), F.count("*").alias("pending_rows"))
