@@ -6,12 +6,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from tezgah.operators.bronze import load_pos_bronze, pos_rejected_lines, rows_as_of
 from tezgah.operators.maintenance import erp_change_set
 from tezgah.operators.silver import merge_pos
 from tezgah.operators.stores import store_dimension
 from tezgah.operators.supply import erp_late_extract_report, inventory_position
-from tezgah.plans import releases, repair
+from tezgah.plans import jobs, releases, repair
 from tezgah.settings import ERP_FIELDS, POS_FIELDS
 
 DAY = [dt.datetime(2024, 5, d) for d in range(1, 10)]
@@ -89,3 +90,15 @@ def test_rows_as_of_include_the_moment_itself(spark):
     rows = spark.createDataFrame([(i, d, d) for i, d in enumerate(DAY)], "n int, landed_at timestamp_ntz, load_timestamp timestamp_ntz")
     got = rows_as_of(rows, "2024-05-03 00:00:00")
     assert got.columns == ["n", "landed_at"] and sorted(r.n for r in got.collect()) == [0, 1, 2]
+
+
+def test_anonymising_types_sales_lines_once(spark, monkeypatch):
+    published, publish = [], releases.publish
+
+    def noted(session, place, tables, *more):
+        published.append({name: [f for part in parts for f in part.inputFiles()] for name, parts in tables.items()})
+        return publish(session, place, tables, *more)
+
+    monkeypatch.setattr(releases, "publish", noted)
+    jobs.anonymise_inactive_customers(spark, data_dir("sf0.001"))
+    assert published[0]["silver_pos"] and not any("pos_records" in f for files in published[0].values() for f in files)
