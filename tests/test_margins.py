@@ -25,6 +25,11 @@ def test_each_sale_takes_the_latest_delivery(spark):
     assert {tuple(r) for r in got} == {(DAY[0], "S1", "tea", 2, 3, 50.0, cost, 50 - cost, (50 - cost) / 50 * 100), (DAY[0], None, None, 1, 0, 0.0, 0.0, 0.0, None)}
 
 
+def test_margin_at_delivery_cost_types_sales_lines_once(spark):
+    files = jobs.margin_at_delivery_cost(spark, data_dir("sf0.001")).inputFiles()
+    assert any("bronze_pos" in f for f in files) and not any("pos_records" in f for f in files)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_margin_at_delivery_cost_matches_sql(spark, folder):
     d = data_dir(folder)
